@@ -52,10 +52,12 @@ def read_delimited(spark: SparkSession, path: str, delimiter: str = ",",
     Types are inferred unless ``schema`` is given; infer once on the
     development file and pass :func:`delimited_schema`'s result for the
     out-of-time files so all three share one set of types.  Values keep
-    their surrounding spaces.  ``multi_line`` allows quoted line breaks but
-    makes each file a single task.
+    their surrounding spaces; quotes inside quoted values are doubled.
+    ``multi_line`` allows quoted line breaks but makes each file a single
+    task, so it is off unless the data needs it.
     """
     reader = (spark.read.option("header", True).option("sep", delimiter)
+              .option("quote", '"').option("escape", '"')
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False)
               .option("multiLine", multi_line)

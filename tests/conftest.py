@@ -57,4 +57,6 @@ def duckdb_query(tables_dir: str, sql: str):
     for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    columns = [d[0] for d in cur.description]
+    return columns, cur.fetchall()
