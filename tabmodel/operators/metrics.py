@@ -277,14 +277,14 @@ def roc_curve(scored: DataFrame, group_cols: Sequence[str] = GROUPS, score_col:
     return points.unionByName(origin)
 
 
-def evaluate_scores(scored: DataFrame, group_cols: Sequence[str] = GROUPS,
-                    score_col: str = "score", label_col: str = "target",
-                    key_col: str | None = "obs_id",
-                    prediction_col: str | None = "prediction") -> DataFrame:
-    """Rows, AUC, accuracy and decile KS of every group from one sort.
-
-    One distributed ranking serves both AUC (tie blocks of scores) and KS
-    (equal-count deciles); one aggregate over (group, score, decile) feeds
+def evaluate_with_gains(scored: DataFrame, group_cols: Sequence[str] = GROUPS,
+                        score_col: str = "score", label_col: str = "target",
+                        key_col: str | None = "obs_id",
+                        prediction_col: str | None = "prediction") -> tuple[DataFrame, DataFrame]:
+    """Metrics (rows, AUC, accuracy, KS) and gains tables from one sort.
+
+    One distributed ranking serves both AUC (tie blocks of scores) and the
+    equal-count deciles; one aggregate over (group, score, decile) feeds
     both, so the ranked rows are read once.  Without a prediction column the
     class is ``score > 0.5``.
     """
@@ -304,7 +304,7 @@ def evaluate_scores(scored: DataFrame, group_cols: Sequence[str] = GROUPS,
         F.count(F.lit(1)).alias("__cnt"), F.sum("__y").alias("__p"),
         F.sum("__hit").alias("__hits"), F.first("group_rows").alias("__n"))
     # Report-sized (one row per distinct score and decile); kept once so the
-    # three roll-ups below do not re-read the ranked rows.
+    # roll-ups below do not re-read the ranked rows.
     pieces = materialize(pieces)
     blocks = pieces.groupBy(*g, "score").agg(
         F.min("__lo").alias("__lo"), F.max("__hi").alias("__hi"),
@@ -313,12 +313,22 @@ def evaluate_scores(scored: DataFrame, group_cols: Sequence[str] = GROUPS,
     roc = _roc_from_blocks(blocks, group_cols)
     deciles = pieces.groupBy(*g, "decile").agg(
         F.sum("__cnt").alias("count"), F.sum("__p").alias("target"))
-    ks = ks_from_gains(_gains_from_deciles(deciles, group_cols), group_cols)
+    gains = _gains_from_deciles(deciles, group_cols)
+    ks = ks_from_gains(gains, group_cols)
     acc = pieces.groupBy(*g).agg(F.sum("__cnt").alias("rows"), F.sum("__hits").alias("__hits"))
     acc = acc.select(*g, "rows", try_ratio(F.col("__hits"), F.col("rows")).alias("accuracy"))
     keys = list(group_cols)
     out = acc.join(roc, keys, "left").join(ks, keys, "left")
-    return out.select(*g, "rows", "roc", "accuracy", "ks")
+    return out.select(*g, "rows", "roc", "accuracy", "ks"), gains
+
+
+def evaluate_scores(scored: DataFrame, group_cols: Sequence[str] = GROUPS,
+                    score_col: str = "score", label_col: str = "target",
+                    key_col: str | None = "obs_id",
+                    prediction_col: str | None = "prediction") -> DataFrame:
+    """Rows, AUC, accuracy and decile KS of every group from one sort."""
+    return evaluate_with_gains(scored, group_cols, score_col, label_col, key_col,
+                               prediction_col)[0]
 
 
 # Score bins of the approximate AUC; the histogram per group never exceeds it.

@@ -34,7 +34,7 @@ _PID = "__pid"
 _TIE = "__tie"
 _LOCAL_BITS = 33
 # Largest offsets table that is broadcast; beyond it the join shuffles.
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 200_000
 
 
 def _pid() -> Column:
@@ -52,6 +52,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return df
 
 
+def small_or_distributed(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """A broadcastable copy of a small table, or ``df`` itself if it is large.
+
+    One job fetches at most ``max_rows + 1`` rows; when the table fits, the
+    fetched rows become a broadcast local table, so the size is proved and
+    the table is not computed again; otherwise the join stays distributed.
+    """
+    head = df.limit(max_rows + 1).collect()
+    if len(head) <= max_rows:
+        spark = df.sparkSession
+        return F.broadcast(spark.createDataFrame(head, df.schema))
+    return df
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join on ``keys`` that matches nulls to nulls; keeps left's keys."""
     renamed = right
@@ -100,7 +114,7 @@ def rank_rows(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
     keys are numbered in an arbitrary but fixed order.
     """
     ordered = _sorted_positions(df, group_cols, order, split_ties, seed)
-    offsets = broadcast_if_small(_offsets(ordered, group_cols))
+    offsets = small_or_distributed(_offsets(ordered, group_cols))
     joined = _null_safe_join(ordered.withColumn(_PID, _pid()), offsets, [_PID, *group_cols])
     ranked = joined.withColumn(
         rank_col, F.col("__offset") + (_local() - F.col("__first")) + F.lit(1)
@@ -122,7 +136,7 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence[Col
         staged = staged.withColumn(f"__v_{name}", expr)
     ordered = _sorted_positions(staged, group_cols, order, split_ties, seed)
     sums = {name: F.sum(F.col(f"__v_{name}")) for name in values}
-    offsets = broadcast_if_small(_offsets(ordered, group_cols, sums))
+    offsets = small_or_distributed(_offsets(ordered, group_cols, sums))
     joined = _null_safe_join(ordered.withColumn(_PID, _pid()), offsets, [_PID, *group_cols])
     local = Window.partitionBy(F.col(_PID), *[col(g) for g in group_cols]).orderBy(_POS)
     local = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -41,7 +41,7 @@ from tabmodel.operators.prepare import (
     fit_label_encoder,
 )
 from tabmodel.operators.transformers import ScaleBySd
-from tabmodel.session import materialize, work_path
+from tabmodel.session import materialize, timed, work_path
 from tabmodel.sources.readers import BoundDatasets, load_datasets
 from tabmodel.sources.store import load_model, save_model, write_report
 
@@ -141,7 +141,8 @@ def prepare(spark: SparkSession, inputs: BuildInputs, config: BuildConfig,
     """
     bound = load_datasets(spark, inputs.dev, inputs.oot1, inputs.oot2, SOURCE)
     if check:
-        check_inputs(bound, config)
+        with timed("input checks"):
+            check_inputs(bound, config)
     rows = label_and_split(bound, config)
     if not inputs.use_oot:
         rows = rows.where(col(SOURCE) == F.lit("dev"))
@@ -149,29 +150,32 @@ def prepare(spark: SparkSession, inputs: BuildInputs, config: BuildConfig,
     candidates = candidate_columns(dev_df.drop(SOURCE), config)
     fit_rows = rows.where(col(DATASET) == F.lit("train")) if config.fit_on == "train" \
         else rows.where(col(SOURCE) == F.lit("dev"))
-    missing = profile.missing_profile(fit_rows, candidates)
-    missing = materialize(missing)
-    keep = {r.column_name for r in
-            profile.drop_sparse_columns(missing, config.missing_limit).collect()}
+    with timed("missing profile"):
+        missing = materialize(profile.missing_profile(fit_rows, candidates))
+        keep = {r.column_name for r in
+                profile.drop_sparse_columns(missing, config.missing_limit).collect()}
     kept = [c for c in candidates if c in keep]
     if not kept:
         raise ValueError("every candidate column is missing more often than the limit")
     char_vars, num_vars = colsel.split_by_role(rows.schema, kept)
-    dictionary = materialize(fit_label_encoder(fit_rows, char_vars))
-    encoder = encoder_from_dictionary(dictionary, char_vars, config.max_categories)
+    with timed("dictionaries"):
+        dictionary = materialize(fit_label_encoder(fit_rows, char_vars))
+        encoder = encoder_from_dictionary(dictionary, char_vars, config.max_categories)
     prep = Preparation(char_vars, num_vars, kept, float(config.fill_value), encoder)
     key, target = config.key_col, config.target
     prepared = prep.unscaled_model().transform(rows).select(
         col(key), col(DATASET), col(target), *[col(c) for c in kept])
-    if root is not None:
-        write_report(prepared, root, "prepared")
-        prepared = spark.read.parquet(f"{root}/prepared")
-        write_report(dictionary, root, "dictionary")
-        write_report(missing, root, "missing_profile")
-    else:
-        prepared = materialize(prepared)
+    with timed("prepared rows"):
+        if root is not None:
+            write_report(prepared, root, "prepared")
+            prepared = spark.read.parquet(f"{root}/prepared")
+            write_report(dictionary, root, "dictionary")
+            write_report(missing, root, "missing_profile")
+        else:
+            prepared = materialize(prepared)
     train = prepared.where(col(DATASET) == F.lit("train"))
-    prep.deviations = fit_deviations(train, kept)
+    with timed("deviations"):
+        prep.deviations = fit_deviations(train, kept)
     ids = [c for c in config.id_cols if c.strip().lower() in {x.lower() for x in dev_df.columns}]
     return Prepared(prepared, prep, dictionary, missing, bound, ids)
 
@@ -198,12 +202,16 @@ def train_and_score(scaled: DataFrame, features: list[str], model_types, config:
     train = scaled.where(col(DATASET) == F.lit("train"))
     parts = []
     for m in model_types:
-        model = models.train_model(m, train, features, seed=config.seed, target=config.target) \
-            if m != "dense_network" else models.train_dense_network(
-                train, features, seed=config.seed, target=config.target,
-                key_col=config.key_col).model
-        save_model(model, root, m)
-        parts.append(score_rows(load_model(root, m), m, scaled, config.key_col, config.target))
+        with timed(f"train {m}"):
+            if m == "dense_network":
+                model = models.train_dense_network(train, features, seed=config.seed,
+                                                   target=config.target,
+                                                   key_col=config.key_col).model
+            else:
+                model = models.train_model(m, train, features, seed=config.seed,
+                                           target=config.target)
+            save_model(model, root, m)
+        parts.append(score_rows(model, m, scaled, config.key_col, config.target))
     scores = parts[0]
     for p in parts[1:]:
         scores = scores.unionByName(p)
@@ -270,25 +278,27 @@ def build_models(spark: SparkSession, inputs: BuildInputs, config: BuildConfig,
     write_manifest(spark, root, {"status": "building"})
     prepared = prepare(spark, inputs, config, root, check=True)
     prep = prepared.preparation
-    importance = feature_importance(
-        prepared.rows.where(col(DATASET) == F.lit("train")), prep.features, seed=config.seed,
-        target=config.target, max_bins_cap=config.max_bins_cap)
-    importance = materialize(importance)
-    write_report(importance, root, "importance")
+    with timed("feature importance"):
+        importance = feature_importance(
+            prepared.rows.where(col(DATASET) == F.lit("train")), prep.features,
+            seed=config.seed, target=config.target, max_bins_cap=config.max_bins_cap)
+        importance = materialize(importance)
+        write_report(importance, root, "importance")
     final_vars = top_features(importance, config.top_k)
     scaled = scaled_rows(prepared)
     scores = train_and_score(scaled, final_vars, config.models, config, root)
-    write_report(scores, root, "scores")
-    scores = spark.read.parquet(f"{root}/scores")
-    measured = metrics.evaluate_scores(scores, ("model_type", DATASET), "score", config.target,
-                                       config.key_col, "prediction")
-    measured = copy_reused_metrics(materialize(measured), prepared.bound.same_as)
+    with timed("scoring"):
+        write_report(scores, root, "scores")
+        scores = spark.read.parquet(f"{root}/scores")
+    with timed("evaluation"):
+        measured, gains = metrics.evaluate_with_gains(scores, ("model_type", DATASET), "score",
+                                                      config.target, config.key_col,
+                                                      "prediction")
+        measured = copy_reused_metrics(materialize(measured), prepared.bound.same_as)
     write_report(measured, root, "metrics")
     board = materialize(leaderboard(measured, config))
     write_report(board, root, "leaderboard")
-    gains = metrics.gains_table(scores, ("model_type", DATASET), "score", config.target,
-                                config.key_col)
-    write_report(gains, root, "gains")
+    write_report(copy_reused_metrics(gains, prepared.bound.same_as), root, "gains")
     prep.model().write().overwrite().save(f"{root}/preprocessing")
     picked = {r.selected_model: r.model_type for r in board.collect() if r.selected_model}
     write_manifest(spark, root, {

@@ -8,10 +8,15 @@ laptops work; on a cluster the setting is required.
 
 from __future__ import annotations
 
+import logging
 import tempfile
+import time
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger("tabmodel")
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, setting a local one if needed."""
@@ -53,3 +58,13 @@ def materialize(df: DataFrame) -> DataFrame:
 def partition_count(df: DataFrame) -> int:
     """Number of partitions of a materialized DataFrame."""
     return df.rdd.getNumPartitions()
+
+
+@contextmanager
+def timed(step: str):
+    """Log how long a step of a job took, at INFO level of the ``tabmodel`` logger."""
+    start = time.perf_counter()
+    try:
+        yield
+    finally:
+        log.info("%s took %.2f s", step, time.perf_counter() - start)
