@@ -78,6 +78,36 @@ def train_model(model_type: str, train: DataFrame, features: Sequence[str],
     return PipelineModel(stages=[asm, fitted])
 
 
+def train_logistic(train: DataFrame, features: Sequence[str], seed: int = 12345,
+                   target: str = "target") -> PipelineModel:
+    """Unregularised logistic regression, 10 iterations."""
+    return train_model("logistic", train, features, seed, target)
+
+
+def train_random_forest(train: DataFrame, features: Sequence[str], seed: int = 12345,
+                        target: str = "target") -> PipelineModel:
+    """Random forest of 10 Gini trees of depth 5."""
+    return train_model("random_forest", train, features, seed, target)
+
+
+def train_gradient_boosting(train: DataFrame, features: Sequence[str], seed: int = 12345,
+                            target: str = "target") -> PipelineModel:
+    """Gradient-boosted trees: 10 rounds of depth 5, step 0.1."""
+    return train_model("gradient_boosting", train, features, seed, target)
+
+
+def train_decision_tree(train: DataFrame, features: Sequence[str], seed: int = 12345,
+                        target: str = "target") -> PipelineModel:
+    """One decision tree of depth 5."""
+    return train_model("decision_tree", train, features, seed, target)
+
+
+def train_neural_network(train: DataFrame, features: Sequence[str], seed: int = 12345,
+                         target: str = "target") -> PipelineModel:
+    """Perceptron with layers n, 3n, 2n, 2 for n features, 100 iterations."""
+    return train_model("neural_network", train, features, seed, target)
+
+
 def score(model: PipelineModel, df: DataFrame, keep: Sequence[str] = (),
           threshold: float = 0.5) -> DataFrame:
     """Score rows: ``keep`` columns plus ``score`` (class-1 probability) and

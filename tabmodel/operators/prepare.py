@@ -42,12 +42,15 @@ def assign_split(df: DataFrame, key_col: str = "obs_id", seed: int = 12345,
     return df.withColumn("bucket", bucket).withColumn(dataset_col, name)
 
 
-def fit_label_encoder(train: DataFrame, columns: Sequence[str]) -> DataFrame:
+def fit_label_encoder(train: DataFrame, columns: Sequence[str],
+                      max_categories: int | None = None) -> DataFrame:
     """Dictionary rows ``(column_name, value, frequency, idx)`` from train rows.
 
     Values are numbered from 0 by descending frequency, ties by ascending
     value in code-point order; null is not a value.  The counting is one
-    grouped aggregate over all string columns at once.
+    grouped aggregate over all string columns at once.  With
+    ``max_categories`` the number of values per column is checked before
+    any column's values are ordered, so a free-text column fails fast.
     """
     if not columns:
         schema = "column_name string, value string, frequency bigint, idx double"
@@ -57,6 +60,11 @@ def fit_label_encoder(train: DataFrame, columns: Sequence[str]) -> DataFrame:
         for c in columns])))
     counts = stacked.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("frequency"))
+    if max_categories is not None:
+        sizes = counts.groupBy("column_name").count().where(F.col("count") > max_categories)
+        too_big = {r.column_name: r["count"] for r in sizes.collect()}
+        if too_big:
+            raise ValueError(f"string columns with more than {max_categories} values: {too_big}")
     w = Window.partitionBy("column_name").orderBy(F.col("frequency").desc(), F.col("value").asc())
     return counts.withColumn("idx", (F.row_number().over(w) - F.lit(1)).cast("double"))
 

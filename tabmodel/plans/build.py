@@ -159,7 +159,7 @@ def prepare(spark: SparkSession, inputs: BuildInputs, config: BuildConfig,
         raise ValueError("every candidate column is missing more often than the limit")
     char_vars, num_vars = colsel.split_by_role(rows.schema, kept)
     with timed("dictionaries"):
-        dictionary = materialize(fit_label_encoder(fit_rows, char_vars))
+        dictionary = materialize(fit_label_encoder(fit_rows, char_vars, config.max_categories))
         encoder = encoder_from_dictionary(dictionary, char_vars, config.max_categories)
     prep = Preparation(char_vars, num_vars, kept, float(config.fill_value), encoder)
     key, target = config.key_col, config.target
@@ -255,17 +255,24 @@ def read_manifest(spark: SparkSession, root: str) -> dict | None:
     return json.loads(rows[0][0]) if rows else None
 
 
-def check_inputs(bound: BoundDatasets, config: BuildConfig) -> DataFrame:
-    """Validate the modelling inputs; raise on bad labels or missing columns."""
-    frames = {}
-    for label in ("dev", "oot1", "oot2"):
-        frames[label] = bound.rows.where(col(SOURCE) == F.lit(label)).drop(SOURCE)
-    reference = frames["dev"]
-    checks = profile.validate_inputs(frames, reference, config.target, config.key_col)
-    bad = checks.where((F.col("bad_target") > 0) | (F.col("missing_columns") > 0)).collect()
+def check_inputs(bound: BoundDatasets, config: BuildConfig) -> None:
+    """Stop a build whose inputs lack development columns or hold bad labels.
+
+    Missing columns come from the schemas alone; labels other than 0, 1 or
+    null are counted per source in one grouped pass.
+    """
+    dev_cols = {c.lower() for c in bound.columns["dev"]} - {config.target.lower()}
+    missing = {label: sorted(dev_cols - {c.lower() for c in cols})
+               for label, cols in bound.columns.items()}
+    missing = {k: v for k, v in missing.items() if v}
+    if missing:
+        raise ValueError(f"inputs lack development columns: {missing}")
+    y = col(config.target)
+    bad = bound.rows.groupBy(SOURCE).agg(
+        F.count_if(y.isNotNull() & ~y.cast("double").isin(0.0, 1.0)).alias("bad_target"))
+    bad = {r[SOURCE]: r.bad_target for r in bad.collect() if r.bad_target}
     if bad:
-        raise ValueError(f"modelling inputs fail checks: {[r.asDict() for r in bad]}")
-    return checks
+        raise ValueError(f"targets other than 0 and 1 per input: {bad}")
 
 
 # ---------------------------------------------------------------- the build

@@ -95,6 +95,7 @@ class BoundDatasets:
     rows: DataFrame
     fallbacks: tuple[str, ...]
     same_as: dict
+    columns: dict
 
 
 def _blank(source) -> bool:
@@ -107,8 +108,10 @@ def load_datasets(spark: SparkSession, dev, oot1=None, oot2=None,
 
     A missing out-of-time input is replaced by the development input, never
     by the other out-of-time input, and the fallback is recorded.  Columns
-    are matched by name.  Each input is resolved on its own, so tables,
-    Parquet paths and DataFrames can be mixed.
+    are matched by name; a column missing from one input is null there, and
+    ``columns`` keeps each input's own column list so a check can report it.
+    Each input is resolved on its own, so tables, Parquet paths and
+    DataFrames can be mixed.
     """
     if _blank(dev):
         raise ValueError("a development input is required")
@@ -131,8 +134,9 @@ def load_datasets(spark: SparkSession, dev, oot1=None, oot2=None,
     frames = [resolved[label].withColumn(source_col, F.lit(label)) for label in inputs]
     rows = frames[0]
     for other in frames[1:]:
-        rows = rows.unionByName(other)
-    return BoundDatasets(rows, tuple(fallbacks), same_as)
+        rows = rows.unionByName(other, allowMissingColumns=True)
+    columns = {label: list(df.columns) for label, df in resolved.items()}
+    return BoundDatasets(rows, tuple(fallbacks), same_as, columns)
 
 
 def _same_source(a, b) -> bool:
