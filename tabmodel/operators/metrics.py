@@ -284,9 +284,8 @@ def evaluate_with_gains(scored: DataFrame, group_cols: Sequence[str] = GROUPS,
     """Metrics (rows, AUC, accuracy, KS) and gains tables from one sort.
 
     One distributed ranking serves both AUC (tie blocks of scores) and the
-    equal-count deciles; one aggregate over (group, score, decile) feeds
-    both, so the ranked rows are read once.  Without a prediction column the
-    class is ``score > 0.5``.
+    equal-count deciles, so the rows are sorted once.  Without a prediction
+    column the class is ``score > 0.5``.
     """
     g = _g(group_cols)
     y = _y(label_col)
@@ -299,23 +298,21 @@ def evaluate_with_gains(scored: DataFrame, group_cols: Sequence[str] = GROUPS,
                          *([col(key_col).alias("__key")] if key_col else []))
     ranked = rank_by_score(slim, group_cols, "score", "__key" if key_col else None)
     ranked = ranked.withColumn("decile", equal_count_decile("rank", "group_rows"))
-    pieces = ranked.groupBy(*g, "score", "decile").agg(
+    # Two roll-ups of the ranked rows, which sit in the checkpoint folder and
+    # are read again without another sort: tie blocks of equal scores (for
+    # AUC) and deciles with hit counts (for KS and accuracy).  Rows arrive
+    # sorted by score, so the map-side aggregation already folds most ties.
+    blocks = ranked.groupBy(*g, "score").agg(
         F.min("rank").alias("__lo"), F.max("rank").alias("__hi"),
         F.count(F.lit(1)).alias("__cnt"), F.sum("__y").alias("__p"),
-        F.sum("__hit").alias("__hits"), F.first("group_rows").alias("__n"))
-    # Report-sized (one row per distinct score and decile); kept once so the
-    # roll-ups below do not re-read the ranked rows.
-    pieces = materialize(pieces)
-    blocks = pieces.groupBy(*g, "score").agg(
-        F.min("__lo").alias("__lo"), F.max("__hi").alias("__hi"),
-        F.sum("__cnt").alias("__cnt"), F.sum("__p").alias("__p"),
-        F.first("__n").alias("__n"))
+        F.first("group_rows").alias("__n"))
     roc = _roc_from_blocks(blocks, group_cols)
-    deciles = pieces.groupBy(*g, "decile").agg(
-        F.sum("__cnt").alias("count"), F.sum("__p").alias("target"))
-    gains = _gains_from_deciles(deciles, group_cols)
+    deciles = materialize(ranked.groupBy(*g, "decile").agg(
+        F.count(F.lit(1)).alias("count"), F.sum("__y").alias("target"),
+        F.sum("__hit").alias("__hits")))
+    gains = _gains_from_deciles(deciles.drop("__hits"), group_cols)
     ks = ks_from_gains(gains, group_cols)
-    acc = pieces.groupBy(*g).agg(F.sum("__cnt").alias("rows"), F.sum("__hits").alias("__hits"))
+    acc = deciles.groupBy(*g).agg(F.sum("count").alias("rows"), F.sum("__hits").alias("__hits"))
     acc = acc.select(*g, "rows", try_ratio(F.col("__hits"), F.col("rows")).alias("accuracy"))
     keys = list(group_cols)
     out = acc.join(roc, keys, "left").join(ks, keys, "left")

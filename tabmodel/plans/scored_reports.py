@@ -7,6 +7,8 @@ the label.  Every job here measures all models and datasets at once.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tabmodel.functions.scores import positive_score as add_positive_score
@@ -169,7 +171,9 @@ def write_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """
     from tabmodel.sources.store import write_report, read_report, same_rows
 
-    out_dir = out_dir or work_path(spark, "reports", "scored_rows")
+    if out_dir is None:
+        digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+        out_dir = work_path(spark, "reports", f"scored-{digest}")
     scored = scored_table(spark, tables_dir)
     reports = {
         "leaderboard": leaderboard_from_scores(scored),
