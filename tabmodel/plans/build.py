@@ -43,10 +43,12 @@ from tabmodel.operators.prepare import (
 from tabmodel.operators.transformers import ScaleBySd
 from tabmodel.session import materialize, timed, work_path
 from tabmodel.sources.readers import BoundDatasets, load_datasets
-from tabmodel.sources.store import load_model, save_model, write_report
+from tabmodel.sources.store import keep_report, load_model, save_model, write_report
 
 SOURCE = "source"
 DATASET = "dataset"
+# Layout version of a build folder; a change makes older folders unused.
+BUILD_FORMAT = 2
 
 
 @dataclass(frozen=True)
@@ -76,7 +78,8 @@ class Prepared:
 
 def build_root(spark: SparkSession, tables_dir: str, config: BuildConfig, name: str = "build") -> str:
     """A stable output folder for a build of the tables in ``tables_dir``."""
-    digest = hashlib.sha1(f"{tables_dir.rstrip('/')}|{config.describe()}".encode()).hexdigest()
+    key = f"{BUILD_FORMAT}|{tables_dir.rstrip('/')}|{config.describe()}"
+    digest = hashlib.sha1(key.encode()).hexdigest()
     return work_path(spark, "builds", f"{name}-{digest[:16]}")
 
 
@@ -151,7 +154,8 @@ def prepare(spark: SparkSession, inputs: BuildInputs, config: BuildConfig,
     fit_rows = rows.where(col(DATASET) == F.lit("train")) if config.fit_on == "train" \
         else rows.where(col(SOURCE) == F.lit("dev"))
     with timed("missing profile"):
-        missing = materialize(profile.missing_profile(fit_rows, candidates))
+        missing = profile.missing_profile(fit_rows, candidates)
+        missing = keep_report(missing, root, "missing_profile") if root else materialize(missing)
         keep = {r.column_name for r in
                 profile.drop_sparse_columns(missing, config.missing_limit).collect()}
     kept = [c for c in candidates if c in keep]
@@ -159,7 +163,9 @@ def prepare(spark: SparkSession, inputs: BuildInputs, config: BuildConfig,
         raise ValueError("every candidate column is missing more often than the limit")
     char_vars, num_vars = colsel.split_by_role(rows.schema, kept)
     with timed("dictionaries"):
-        dictionary = materialize(fit_label_encoder(fit_rows, char_vars, config.max_categories))
+        dictionary = fit_label_encoder(fit_rows, char_vars, config.max_categories)
+        dictionary = keep_report(dictionary, root, "dictionary") if root \
+            else materialize(dictionary)
         encoder = encoder_from_dictionary(dictionary, char_vars, config.max_categories)
     prep = Preparation(char_vars, num_vars, kept, float(config.fill_value), encoder)
     key, target = config.key_col, config.target
@@ -167,10 +173,7 @@ def prepare(spark: SparkSession, inputs: BuildInputs, config: BuildConfig,
         col(key), col(DATASET), col(target), *[col(c) for c in kept])
     with timed("prepared rows"):
         if root is not None:
-            write_report(prepared, root, "prepared")
-            prepared = spark.read.parquet(f"{root}/prepared")
-            write_report(dictionary, root, "dictionary")
-            write_report(missing, root, "missing_profile")
+            prepared = keep_report(prepared, root, "prepared")
         else:
             prepared = materialize(prepared)
     train = prepared.where(col(DATASET) == F.lit("train"))
@@ -289,22 +292,19 @@ def build_models(spark: SparkSession, inputs: BuildInputs, config: BuildConfig,
         importance = feature_importance(
             prepared.rows.where(col(DATASET) == F.lit("train")), prep.features,
             seed=config.seed, target=config.target, max_bins_cap=config.max_bins_cap)
-        importance = materialize(importance)
-        write_report(importance, root, "importance")
+        importance = keep_report(importance, root, "importance")
     final_vars = top_features(importance, config.top_k)
     scaled = scaled_rows(prepared)
     scores = train_and_score(scaled, final_vars, config.models, config, root)
     with timed("scoring"):
-        write_report(scores, root, "scores")
-        scores = spark.read.parquet(f"{root}/scores")
+        scores = keep_report(scores, root, "scores")
     with timed("evaluation"):
         measured, gains = metrics.evaluate_with_gains(scores, ("model_type", DATASET), "score",
                                                       config.target, config.key_col,
                                                       "prediction")
-        measured = copy_reused_metrics(materialize(measured), prepared.bound.same_as)
-    write_report(measured, root, "metrics")
-    board = materialize(leaderboard(measured, config))
-    write_report(board, root, "leaderboard")
+        measured = keep_report(copy_reused_metrics(measured, prepared.bound.same_as), root,
+                               "metrics")
+    board = keep_report(leaderboard(measured, config), root, "leaderboard")
     write_report(copy_reused_metrics(gains, prepared.bound.same_as), root, "gains")
     prep.model().write().overwrite().save(f"{root}/preprocessing")
     picked = {r.selected_model: r.model_type for r in board.collect() if r.selected_model}

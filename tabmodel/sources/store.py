@@ -19,6 +19,16 @@ def write_report(df: DataFrame, out_dir: str, name: str) -> str:
     return path
 
 
+def keep_report(df: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """Write a report and continue from the stored copy.
+
+    The stored copy is both the report and the cut in lineage, so later steps
+    read a few files instead of recomputing the report.
+    """
+    write_report(df, out_dir, name)
+    return read_report(df.sparkSession, out_dir, name)
+
+
 def read_report(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """Read a report written by :func:`write_report`."""
     return spark.read.parquet(f"{out_dir.rstrip('/')}/{name}")
