@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tabmodel.config import BuildConfig
 from tabmodel.functions.columns import col
 from tabmodel.operators import columns as colsel
-from tabmodel.operators import metrics, models, profile, selection
+from tabmodel.operators import metrics, models, profile
 from tabmodel.operators.importance import reduce_wide_table as shrink_features
 from tabmodel.operators.prepare import (
     assign_split,

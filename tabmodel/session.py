@@ -55,11 +55,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def partition_count(df: DataFrame) -> int:
-    """Number of partitions of a materialized DataFrame."""
-    return df.rdd.getNumPartitions()
-
-
 @contextmanager
 def timed(step: str):
     """Log how long a step of a job took, at INFO level of the ``tabmodel`` logger."""
