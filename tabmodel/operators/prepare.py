@@ -75,17 +75,17 @@ def encoder_from_dictionary(dictionary: DataFrame, columns: Sequence[str],
 
     One stage per column, so each column's category metadata lists exactly
     its own values.  Null and unseen values map to the dictionary size
-    (``handleInvalid`` keep).  Only the dictionaries reach the driver, and
-    their size is checked first.
+    (``handleInvalid`` keep).  Only the dictionaries reach the driver, in one
+    fetch capped at ``max_categories`` values per column.
     """
-    sizes = {r.column_name: r.n for r in
-             dictionary.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    too_big = {c: n for c, n in sizes.items() if n > max_categories}
-    if too_big:
-        raise ValueError(f"string columns with more than {max_categories} values: {too_big}")
+    cap = max_categories * max(1, len(columns)) + 1
+    rows = dictionary.select("column_name", "value", "idx").limit(cap).collect()
     labels = {c: [] for c in columns}
-    for r in dictionary.orderBy("column_name", "idx").collect():
+    for r in sorted(rows, key=lambda r: (r.column_name, r.idx)):
         labels[r.column_name].append(r.value)
+    too_big = {c: len(v) for c, v in labels.items() if len(v) > max_categories}
+    if too_big or len(rows) == cap:
+        raise ValueError(f"string columns with more than {max_categories} values: {too_big}")
     return [StringIndexerModel.from_labels(labels[c], inputCol=c, outputCol=c + ENCODED_SUFFIX,
                                            handleInvalid="keep")
             for c in columns]

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -48,7 +49,7 @@ from tabmodel.sources.store import keep_report, load_model, save_model, write_re
 SOURCE = "source"
 DATASET = "dataset"
 # Layout version of a build folder; a change makes older folders unused.
-BUILD_FORMAT = 2
+BUILD_FORMAT = 3
 
 
 @dataclass(frozen=True)
@@ -310,6 +311,7 @@ def build_models(spark: SparkSession, inputs: BuildInputs, config: BuildConfig,
     picked = {r.selected_model: r.model_type for r in board.collect() if r.selected_model}
     write_manifest(spark, root, {
         "status": "complete",
+        "build_id": uuid.uuid4().hex,
         "final_vars": final_vars,
         "id_vars": list(config.id_cols),
         "char_vars": prep.char_vars,
@@ -341,12 +343,29 @@ def ensure_build(spark: SparkSession, inputs: BuildInputs, config: BuildConfig,
 
 # ---------------------------------------------------------------- scoring
 
+# Loaded bundles by (context, folder, build id).  A build id changes with
+# every build, so a rebuilt folder is never served from memory.
+_LOADED: dict = {}
+
+
 def load_bundle(spark: SparkSession, root: str) -> tuple[dict, PipelineModel]:
     """The manifest and preprocessing of a complete build."""
     manifest = read_manifest(spark, root)
     if manifest is None or manifest.get("status") != "complete":
         raise ValueError(f"no complete build in {root}")
-    return manifest, PipelineModel.load(f"{root}/preprocessing")
+    key = (id(spark.sparkContext), root, manifest.get("build_id"), "preprocessing")
+    if key not in _LOADED:
+        _LOADED[key] = PipelineModel.load(f"{root}/preprocessing")
+    return manifest, _LOADED[key]
+
+
+def load_build_model(spark: SparkSession, root: str, manifest: dict,
+                     model_type: str) -> PipelineModel:
+    """A saved model of a complete build, loaded once per session."""
+    key = (id(spark.sparkContext), root, manifest.get("build_id"), model_type)
+    if key not in _LOADED:
+        _LOADED[key] = load_model(root, model_type)
+    return _LOADED[key]
 
 
 def score_table(spark: SparkSession, root: str, table: DataFrame,
@@ -361,7 +380,7 @@ def score_table(spark: SparkSession, root: str, table: DataFrame,
     chosen = model_type or manifest["selected_model"]
     if chosen not in manifest["models"]:
         raise ValueError(f"model {chosen!r} is not part of this build: {manifest['models']}")
-    model = load_model(root, chosen)
+    model = load_build_model(spark, root, manifest, chosen)
     key = manifest["key_col"]
     keep = keep if keep is not None else (key,)
     prepared = preprocessing.transform(table)

@@ -16,7 +16,6 @@ from tabmodel.functions.columns import col
 from tabmodel.operators import metrics
 from tabmodel.plans import build as B
 from tabmodel.operators import models
-from tabmodel.sources.store import load_model
 
 
 def read_arrivals(spark: SparkSession, source_dir: str, schema: T.StructType,
@@ -47,7 +46,7 @@ def score_stream(spark: SparkSession, bundle_root: str, source_dir: str, schema:
     """
     manifest, preprocessing = B.load_bundle(spark, bundle_root)
     chosen = model_type or manifest["selected_model"]
-    model = load_model(bundle_root, chosen)
+    model = B.load_build_model(spark, bundle_root, manifest, chosen)
     key = manifest["key_col"]
     rows = read_arrivals(spark, source_dir, schema, max_files_per_trigger)
     scored = models.score(model, preprocessing.transform(rows), keep=[key])
