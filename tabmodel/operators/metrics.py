@@ -40,6 +40,13 @@ def _y(label_col: str) -> Column:
     return col(label_col).cast("long")
 
 
+def _slim(scored: DataFrame, group_cols: Sequence[str], score_col: str, label_col: str,
+          key_col: str | None) -> DataFrame:
+    """Only the columns a ranking needs, so the sort and its checkpoint stay narrow."""
+    keep = [*group_cols, score_col, label_col] + ([key_col] if key_col else [])
+    return scored.select(*[col(c) for c in dict.fromkeys(keep)])
+
+
 def outcome_columns(scored: DataFrame, score_col: str = "score", label_col: str = "target",
                     threshold: float = 0.5) -> DataFrame:
     """Add ``predicted`` (score above threshold), ``non_target`` and ``correct``."""
@@ -145,7 +152,8 @@ def decile_counts(scored: DataFrame, group_cols: Sequence[str] = GROUPS,
                   score_col: str = "score", label_col: str = "target",
                   key_col: str | None = "obs_id") -> DataFrame:
     """Rows, events, non-events and event rate per equal-count decile."""
-    d = assign_deciles(scored, group_cols, score_col, key_col)
+    d = assign_deciles(_slim(scored, group_cols, score_col, label_col, key_col), group_cols,
+                       score_col, key_col)
     agg = _decile_aggregate(d, group_cols, label_col)
     return agg.select(*_g(group_cols), "decile", "count", "target",
                       (F.col("count") - F.col("target")).alias("non_target"),
@@ -157,7 +165,8 @@ def gains_table(scored: DataFrame, group_cols: Sequence[str] = GROUPS,
                 score_col: str = "score", label_col: str = "target",
                 key_col: str | None = "obs_id") -> DataFrame:
     """Per-decile cumulative event and non-event shares and their spread."""
-    d = assign_deciles(scored, group_cols, score_col, key_col)
+    d = assign_deciles(_slim(scored, group_cols, score_col, label_col, key_col), group_cols,
+                       score_col, key_col)
     return _gains_from_deciles(_decile_aggregate(d, group_cols, label_col), group_cols)
 
 
@@ -203,7 +212,8 @@ def signed_gains(scored: DataFrame, group_cols: Sequence[str] = GROUPS,
     An inverted model, whose events sit in the low deciles, has ks 0 here
     because the spread never turns positive.
     """
-    d = quantile_deciles(scored, group_cols, score_col, key_col)
+    d = quantile_deciles(_slim(scored, group_cols, score_col, label_col, key_col), group_cols,
+                         score_col, key_col)
     g = _g(group_cols)
     agg = d.groupBy(*g, "decile").agg(F.count(F.lit(1)).alias("total"),
                                        F.sum(_y(label_col)).alias("target"))

@@ -111,7 +111,8 @@ def rank_rows(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
     """Number rows 1..n within each group in ``order``; add the group size n.
 
     ``order`` must make the order total up to interchangeable copies; equal
-    keys are numbered in an arbitrary but fixed order.
+    keys are numbered in an arbitrary but fixed order.  Every column of
+    ``df`` is sorted and checkpointed, so callers pass only what they need.
     """
     ordered = _sorted_positions(df, group_cols, order, split_ties, seed)
     offsets = small_or_distributed(_offsets(ordered, group_cols))

@@ -69,19 +69,22 @@ def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rank_by_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row number of every scored row by descending score within its group."""
-    ranked = ranking.rank_by_score(scored_table(spark, tables_dir), GROUPS)
+    slim = scored_table(spark, tables_dir).select("model_type", "dataset", "obs_id", "score")
+    ranked = ranking.rank_by_score(slim, GROUPS)
     return ranked.select("model_type", "dataset", "rank", "obs_id", "score")
 
 
 def assign_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Equal-count decile of every scored row."""
-    d = ranking.assign_deciles(scored_table(spark, tables_dir), GROUPS)
+    slim = scored_table(spark, tables_dir).select("obs_id", "model_type", "dataset", "score")
+    d = ranking.assign_deciles(slim, GROUPS)
     return d.select("obs_id", "model_type", "dataset", "score", "decile")
 
 
 def quantile_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quantile-cut decile of every scored row."""
-    d = ranking.quantile_deciles(scored_table(spark, tables_dir), GROUPS)
+    slim = scored_table(spark, tables_dir).select("obs_id", "model_type", "dataset", "score")
+    d = ranking.quantile_deciles(slim, GROUPS)
     return d.select("obs_id", "model_type", "dataset", "score", "decile")
 
 
