@@ -343,7 +343,7 @@ def ensure_build(spark: SparkSession, inputs: BuildInputs, config: BuildConfig,
 
 # ---------------------------------------------------------------- scoring
 
-# Loaded bundles by (context, folder, build id).  A build id changes with
+# Loaded bundles by (session, folder, build id).  A build id changes with
 # every build, so a rebuilt folder is never served from memory.
 _LOADED: dict = {}
 
@@ -353,7 +353,7 @@ def load_bundle(spark: SparkSession, root: str) -> tuple[dict, PipelineModel]:
     manifest = read_manifest(spark, root)
     if manifest is None or manifest.get("status") != "complete":
         raise ValueError(f"no complete build in {root}")
-    key = (id(spark.sparkContext), root, manifest.get("build_id"), "preprocessing")
+    key = (id(spark), root, manifest.get("build_id"), "preprocessing")
     if key not in _LOADED:
         _LOADED[key] = PipelineModel.load(f"{root}/preprocessing")
     return manifest, _LOADED[key]
@@ -362,7 +362,7 @@ def load_bundle(spark: SparkSession, root: str) -> tuple[dict, PipelineModel]:
 def load_build_model(spark: SparkSession, root: str, manifest: dict,
                      model_type: str) -> PipelineModel:
     """A saved model of a complete build, loaded once per session."""
-    key = (id(spark.sparkContext), root, manifest.get("build_id"), model_type)
+    key = (id(spark), root, manifest.get("build_id"), model_type)
     if key not in _LOADED:
         _LOADED[key] = load_model(root, model_type)
     return _LOADED[key]

@@ -139,3 +139,24 @@ def test_wide_table_shrinks_to_a_readable_variable_list(spark, sf001):
     names = {r.variable for r in read_variable_list(kept).collect()}
     wide = {c.lower() for c in spark.read.parquet(f"{sf001}/wide_accounts.parquet").columns}
     assert names <= wide
+
+
+def test_reloaded_bundle_reproduces_development_rows_exactly(spark, sf001, board):
+    from tabmodel.plans import build as B
+
+    root, manifest = account_jobs.default_build(spark, sf001)
+    _, preprocessing = B.load_bundle(spark.newSession(), root)
+    dev = spark.read.parquet(f"{sf001}/dev_accounts.parquet").where("target IS NOT NULL")
+    replayed = preprocessing.transform(dev).select("obs_id", *manifest["features"])
+    original = account_jobs.scale_features(spark, sf001).where(
+        F.col("dataset").isin("train", "valid", "test")).select("obs_id", *manifest["features"])
+    assert replayed.exceptAll(original).isEmpty() and original.exceptAll(replayed).isEmpty()
+
+
+def test_reports_are_stored_and_read_back_equal(spark, sf001):
+    from tabmodel.plans import scored_reports
+
+    rows = {r.report: r for r in scored_reports.write_reports(spark, sf001).collect()}
+    assert set(rows) == {"leaderboard", "gains"}
+    assert all(r.equal for r in rows.values())
+    assert rows["leaderboard"].rows == 5 and rows["gains"].rows == 250
