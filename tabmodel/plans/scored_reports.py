@@ -149,21 +149,37 @@ def select_champion_from_scores(spark: SparkSession, tables_dir: str) -> DataFra
     return leaderboard_from_scores(scored_table(spark, tables_dir))
 
 
-def evaluate_scores_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """AUC, accuracy and KS per model, dataset and market.
+def scored_with_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored rows with the market of their source row.
 
-    The market of a scored row comes from its source row in the development
-    or out-of-time tables.  Copies of a source row are identical, so each
-    obs_id is kept once before the join, which keeps the join one-to-one.
+    The market comes from the row with the same obs_id in the development or
+    out-of-time tables.  Copies of a source row are identical, so each obs_id
+    is kept once before the join, which keeps the join one-to-one; scored
+    rows without a source row are left out.
     """
     sources = None
     for name in ("dev_accounts", "oot1_accounts", "oot2_accounts"):
         part = read_parquet_table(spark, tables_dir, name).select("obs_id", "market")
         sources = part if sources is None else sources.unionByName(part)
     markets = sources.dropDuplicates(["obs_id"])
-    scored = scored_table(spark, tables_dir).join(markets, "obs_id", "inner")
+    return scored_table(spark, tables_dir).join(markets, "obs_id", "inner")
+
+
+def evaluate_scores_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """AUC, accuracy and KS per model, dataset and market."""
+    groups = ["model_type", "dataset", "market"]
+    return metrics.evaluate_scores(scored_with_market(spark, tables_dir), groups)
+
+
+def gains_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gains tables per model, dataset and market (market text used exactly).
+
+    The decile view behind the by-market KS: where in the score range each
+    market's events sit, which shows whether a model ranks every market or
+    only the large ones.
+    """
     groups = ["model_type", "dataset", "market"]
-    return metrics.evaluate_scores(scored, groups)
+    return metrics.gains_table(scored_with_market(spark, tables_dir), groups)
 
 
 def write_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
