@@ -23,6 +23,7 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -200,22 +201,34 @@ def score_rows(model: PipelineModel, model_type: str, rows: DataFrame,
                          col(target), "score", "prediction")
 
 
+def _fit_one(model_type: str, train: DataFrame, features: list[str],
+             config: BuildConfig, root: str) -> PipelineModel:
+    with timed(f"train {model_type}"):
+        if model_type == "dense_network":
+            model = models.train_dense_network(train, features, seed=config.seed,
+                                               target=config.target,
+                                               key_col=config.key_col).model
+        else:
+            model = models.train_model(model_type, train, features, seed=config.seed,
+                                       target=config.target)
+        save_model(model, root, model_type)
+    return model
+
+
 def train_and_score(scaled: DataFrame, features: list[str], model_types, config: BuildConfig,
                     root: str) -> DataFrame:
-    """Train each model on train rows, save it, and score every row."""
+    """Train each model on train rows, save it, and score every row.
+
+    The models are fitted side by side from a few driver threads: each fit
+    is a chain of small cluster jobs, so running them together keeps the
+    executors busy instead of waiting on one model's iterations at a time.
+    """
     train = scaled.where(col(DATASET) == F.lit("train"))
-    parts = []
-    for m in model_types:
-        with timed(f"train {m}"):
-            if m == "dense_network":
-                model = models.train_dense_network(train, features, seed=config.seed,
-                                                   target=config.target,
-                                                   key_col=config.key_col).model
-            else:
-                model = models.train_model(m, train, features, seed=config.seed,
-                                           target=config.target)
-            save_model(model, root, m)
-        parts.append(score_rows(model, m, scaled, config.key_col, config.target))
+    with ThreadPoolExecutor(max_workers=max(1, len(model_types))) as pool:
+        fitted = list(pool.map(lambda m: _fit_one(m, train, features, config, root),
+                               model_types))
+    parts = [score_rows(model, m, scaled, config.key_col, config.target)
+             for m, model in zip(model_types, fitted)]
     scores = parts[0]
     for p in parts[1:]:
         scores = scores.unionByName(p)
