@@ -18,6 +18,7 @@ from tabmodel.operators import columns as colsel
 from tabmodel.operators import metrics, models, profile
 from tabmodel.operators.importance import reduce_wide_table as shrink_features
 from tabmodel.operators.prepare import (
+    assemble_features as pack_features,
     assign_split,
     attach_target as join_labels,
     drop_unlabelled as labelled_rows,
@@ -95,8 +96,7 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepared rows with the features packed into one array, table order."""
     root, manifest = default_build(spark, tables_dir)
     prepared = spark.read.parquet(f"{root}/prepared")
-    from tabmodel.operators.prepare import assemble_features as pack
-    return pack(prepared, manifest["features"], ["obs_id", "dataset", "target"])
+    return pack_features(prepared, manifest["features"], ["obs_id", "dataset", "target"])
 
 
 def apply_preprocessing(spark: SparkSession, tables_dir: str) -> DataFrame:
