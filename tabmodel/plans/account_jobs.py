@@ -10,6 +10,8 @@ same tables and settings, or run it once.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tabmodel.config import BuildConfig
@@ -154,23 +156,27 @@ def model_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     scaled = scale_features(spark, tables_dir)
     train = scaled.where(col("dataset") == F.lit("train"))
     test = scaled.where(col("dataset") == F.lit("test"))
-    out = []
-    for m in manifest["models"]:
-        fitted = models.train_model(m, train, manifest["final_vars"], seed=DEFAULTS.seed)
-        store_root = f"{root}/model_store"
-        store.save_model(fitted, store_root, m)
-        store.save_model(fitted, store_root, m)
-        reloaded = store.load_model(store_root, m)
-        first = models.score(fitted, test, keep=["obs_id", *manifest["final_vars"]])
-        first = first.select("obs_id", *manifest["final_vars"], F.col("score").alias("__s1"))
+    features = manifest["final_vars"]
+    store_root = f"{root}/model_store"
+
+    def round_trip(model_type: str) -> DataFrame:
+        fitted = models.train_model(model_type, train, features, seed=DEFAULTS.seed)
+        store.save_model(fitted, store_root, model_type)
+        store.save_model(fitted, store_root, model_type)
+        reloaded = store.load_model(store_root, model_type)
+        first = models.score(fitted, test, keep=["obs_id", *features])
+        first = first.select("obs_id", *features, F.col("score").alias("__s1"))
         both = models.score(reloaded, first, keep=["__s1"])
-        out.append(both.agg(F.lit(m).alias("model_type"),
-                            F.count(F.lit(1)).alias("rows_compared"),
-                            F.coalesce(F.max(F.abs(F.col("__s1") - F.col("score"))),
-                                       F.lit(0.0)).alias("max_abs_diff")))
-    result = out[0]
-    for o in out[1:]:
-        result = result.unionByName(o)
+        return both.agg(F.lit(model_type).alias("model_type"),
+                        F.count(F.lit(1)).alias("rows_compared"),
+                        F.coalesce(F.max(F.abs(F.col("__s1") - F.col("score"))),
+                                   F.lit(0.0)).alias("max_abs_diff"))
+
+    with ThreadPoolExecutor(max_workers=max(1, len(manifest["models"]))) as pool:
+        parts = list(pool.map(round_trip, manifest["models"]))
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
     return result
 
 
