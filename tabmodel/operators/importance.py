@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -66,8 +67,9 @@ def reduce_wide_table(prepared_train: DataFrame, features: Sequence[str],
 
     The features are cut into batches of at most ``limit`` columns; a forest
     ranks each batch on the prepared train rows and each batch keeps a share
-    of ``limit`` proportional to its size.  Rounds repeat until the list fits;
-    a list that already fits gets one round, which only ranks it.
+    of ``limit`` proportional to its size; batches are ranked side by side.
+    Rounds repeat until the list fits; a list that already fits gets one
+    round, which only ranks it.
     Returns ``(variable, importance, round)`` with ``_index`` appended to
     encoded string columns, so the result reads back as a kept-variable list.
     """
@@ -78,13 +80,16 @@ def reduce_wide_table(prepared_train: DataFrame, features: Sequence[str],
         rnd += 1
         names = [f for f, _ in current]
         batches = [names[i:i + limit] for i in range(0, len(names), limit)]
-        kept = []
-        for batch in batches:
-            share = min(len(batch), max(1, math.floor(limit * len(batch) / len(names))))
+
+        def rank_batch(batch: list[str], rnd: int = rnd, total: int = len(names)) -> list:
+            share = min(len(batch), max(1, math.floor(limit * len(batch) / total)))
             imp = feature_importance(prepared_train, batch, seed=seed + rnd, target=target,
                                      max_bins_cap=max_bins_cap)
             rows = imp.orderBy(F.col("importance").desc(), F.col("name").asc()).limit(share)
-            kept += [(r.name, r.importance) for r in rows.collect()]
+            return [(r.name, r.importance) for r in rows.collect()]
+
+        with ThreadPoolExecutor(max_workers=min(4, len(batches))) as pool:
+            kept = [pair for part in pool.map(rank_batch, batches) for pair in part]
         current = kept
     encoded = set(char_vars)
     out = [(f + "_index" if f in encoded else f, imp, rnd) for f, imp in current]
