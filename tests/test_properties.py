@@ -3,6 +3,8 @@ results that do not depend on partitioning."""
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import Window, functions as F
@@ -52,3 +54,21 @@ def test_scoring_plan_has_no_python_udf(spark, sf001):
 
     plan = account_jobs.score_champion(spark, sf001)._jdf.queryExecution().executedPlan()
     assert "EvalPython" not in plan.toString()
+
+
+def test_scoring_reads_only_the_key_and_features(spark, sf001):
+    from tabmodel.plans import account_jobs
+
+    _, manifest = account_jobs.default_build(spark, sf001)
+    key = "spark.sql.maxMetadataStringLength"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "100000")
+    try:
+        plan = account_jobs.score_champion(spark, sf001)._jdf.queryExecution() \
+            .executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    line = next(l for l in plan.splitlines() if "ReadSchema" in l)
+    schema = line[line.index("ReadSchema: struct<") + len("ReadSchema: struct<"):]
+    read = set(re.findall(r"(?:^|,)(\w+):", schema))
+    assert read == {"obs_id", *manifest["features"]}
