@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -344,13 +345,24 @@ def build_models(spark: SparkSession, inputs: BuildInputs, config: BuildConfig,
     return spark.read.parquet(f"{root}/leaderboard")
 
 
+_BUILD_LOCKS: dict = {}
+_LOCKS_GUARD = threading.Lock()
+
+
 def ensure_build(spark: SparkSession, inputs: BuildInputs, config: BuildConfig,
                  root: str) -> dict:
-    """Reuse a complete build in ``root``, or run one; return its manifest."""
-    manifest = read_manifest(spark, root)
-    if manifest is None or manifest.get("status") != "complete":
-        build_models(spark, inputs, config, root)
+    """Reuse a complete build in ``root``, or run one; return its manifest.
+
+    Callers in one process that ask for the same folder at once wait for a
+    single build instead of writing the folder twice.
+    """
+    with _LOCKS_GUARD:
+        lock = _BUILD_LOCKS.setdefault(root, threading.Lock())
+    with lock:
         manifest = read_manifest(spark, root)
+        if manifest is None or manifest.get("status") != "complete":
+            build_models(spark, inputs, config, root)
+            manifest = read_manifest(spark, root)
     return manifest
 
 
