@@ -123,19 +123,22 @@ def _add_up(table: pa.Table) -> pa.Table:
                      "n_shingles": _array(head["sizes"], np.int64), "n_shared": total})
 
 
-def _digested_sets(batches, width: int):
+def _digested_sets(batches, width: int, percent: int):
+    """Digest of each set, and its smallest hashes, as many as it may need to meet a partner.
+
+    With ``percent`` 0 these are all its hashes.
+    """
     for batch in batches:
-        sets = [s.tobytes() for s in shingle_sets(batch.column(1), width)]
+        sets = list(shingle_sets(batch.column(1), width))
+        parts = [s[:len(s) - -(-percent * len(s) // 100) + 1] for s in sets]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in sets], pa.binary()),
-             pa.array(sets, pa.binary())], names=["id", "digest", "keys"])
+            [batch.column(0), pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
+             pa.array([p.tobytes() for p in parts], pa.binary())], names=["id", "digest", "keys"])
 
 
-def _meeting_keys(batches, percent: int):
-    """The smallest hashes of each set, as many as a partner may need to meet it."""
+def _spread_keys(batches):
     for batch in batches:
-        sets = [_array(k, np.int64) for k in batch.column(1).to_pylist()]
-        parts = [s[:len(s) - -(-percent * len(s) // 100) + 1] for s in sets]
+        parts = [_array(k, np.int64) for k in batch.column(1).to_pylist()]
         if parts:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(parts)), pa.array(np.repeat(batch.column(0).to_numpy(), [len(p) for p in parts]))],
@@ -144,7 +147,9 @@ def _meeting_keys(batches, percent: int):
 
 def _multiply_tile(table: pa.Table, percent: int) -> pa.Table:
     """Links among the sets of one tile: counts per set and the smallest set reached."""
-    table = table.sort_by("rep")
+    table = table.sort_by([("rep", "ascending"), ("digest", "ascending")])
+    rows = list(zip(table.column("rep").to_pylist(), table.column("digest").to_pylist()))
+    table = table.filter(pa.array([i == 0 or r != rows[i - 1] for i, r in enumerate(rows)]))  # repeated rows
     reps, side, copies = (table.column(c).to_numpy() for c in ("rep", "side", "copies"))
     sets = [_array(k, np.uint64) for k in table.column("keys").to_pylist()]
     sizes = np.array([len(s) for s in sets], np.int64)
@@ -193,27 +198,31 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .groupBy("block").applyInArrow(_count_shared, _COUNTS)
         .groupBy("buffer").applyInArrow(_add_up, _SIZES))
 
-    alive = sizes.where(f"id is not null and n_shingles > 0 and 100 * n_shared >= {percent} * n_shingles")
-    alive = alive.select("id").distinct()
-    if alive.count() <= BROADCAST_IDS:
-        alive = F.broadcast(alive)
-    members = materialize(docs.join(alive, "id", "left_semi").where("text is not null").select("id", "text")
-                          .mapInArrow(partial(_digested_sets, width=width), "id long, digest binary, keys binary")
-                          .where("length(keys) > 0"))
-    classes = materialize(members.groupBy("digest").agg(
-        F.min("id").alias("rep"), F.count("*").alias("copies"), F.any_value("keys").alias("keys")))
-
-    meeting = classes.select("rep", "keys").mapInArrow(partial(_meeting_keys, percent=percent), "key long, rep long")
+    def digested(ids: DataFrame, percent: int) -> DataFrame:
+        """Sets of the documents with these ids; texts are shuffled only if the ids can't be broadcast."""
+        ids = materialize(ids.distinct())
+        chosen = docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_semi")
+        return chosen.where("text is not null").select("id", "text").mapInArrow(
+            partial(_digested_sets, width=width, percent=percent), "id long, digest binary, keys binary").where("length(keys) > 0")
+
+    alive = f"id is not null and n_shingles > 0 and 100 * n_shared >= {percent} * n_shingles"
+    members = materialize(digested(sizes.where(alive).select("id"), percent))
+    classes = members.groupBy("digest").agg(F.min("id").alias("rep"), F.count("*").alias("copies"), F.any_value("keys").alias("keys"))
+
+    meeting = materialize(classes.select("rep", "keys").mapInArrow(_spread_keys, "key long, rep long"))
     groups = meeting.groupBy("key").agg(F.min("rep").alias("first"), F.count("*").alias("n")).where("n > 1")
     clusters = connected_components(
         meeting.join(groups, "key").where("rep <> first").select(F.col("rep").alias("a"), F.col("first").alias("b")).distinct())
+    classes = materialize(classes.select("digest", "rep", "copies"))
 
     tiles = clusters.groupBy("label").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
-    dealt = (classes.join(clusters.withColumnRenamed("node", "rep"), "rep").join(tiles, "label")
-             .withColumn("side", F.pmod(F.xxhash64("rep"), F.col("tiles")).cast("int"))
+    placed = (classes.join(clusters.withColumnRenamed("node", "rep"), "rep").join(tiles, "label")
+              .withColumn("side", F.pmod(F.xxhash64("digest"), F.col("tiles")).cast("int")))
+    sets = digested(clusters.select(F.col("node").alias("id")), 0).withColumnRenamed("id", "rep")
+    dealt = (sets.join(placed, ["rep", "digest"])
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
              .select("label", F.least("side", "other").alias("lo"), F.greatest("side", "other").alias("hi"),
-                     "rep", "side", "copies", "keys"))
+                     "rep", "digest", "side", "copies", "keys"))
 
     def multiply(tile: pa.Table) -> pa.Table:
         return _multiply_tile(tile, percent)
