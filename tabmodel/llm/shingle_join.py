@@ -7,10 +7,11 @@ transpose.  Size-derived bounds discard work early and lose no link:
    shingles that also occur elsewhere.  Two documents with similarity ``t``
    share at least ``t`` of either one's shingles, so a document that shares
    less than that with the whole corpus has no partner.  Most documents, also
-   those that merely quote a common passage, end here.
-2. The rest are reduced to one row per distinct set.  Of each set only the
-   ``(1 - t) n + 1`` smallest hashes can be needed to meet a partner; sets
-   that meet form a cluster.
+   those that merely quote a common passage, end here.  The rest are reduced to
+   one document per distinct set.
+2. The blocks then count in how many of these sets each shingle occurs.  Only
+   the ``(1 - t) n + 1`` rarest shingles of a set can be needed to meet a
+   partner; sets that meet form a cluster.
 3. Each cluster is multiplied tile by tile: overlap counts add up over column
    blocks, and pairs whose count stays under the bound given by both sizes are
    discarded.  Large clusters are dealt to many tasks, one per pair of tiles.
@@ -123,26 +124,69 @@ def _add_up(table: pa.Table) -> pa.Table:
                      "n_shingles": _array(head["sizes"], np.int64), "n_shared": total})
 
 
-def _digested_sets(batches, width: int, percent: int):
-    """Digest of each set, and its smallest hashes, as many as it may need to meet a partner.
+def _key_blocks(batches, width: int, bits: int):
+    """Send how often each shingle occurs in a buffer of documents to the column blocks, and the sets along with one of them."""
+    names = ["block", "buffer", "from", "keys", "counts", "ids", "sizes"]
+    kinds = [pa.int32(), pa.int64(), pa.int32(), *[pa.binary()] * 4]
+    base, count, ids, sets, held = TaskContext.get().partitionId() << 32, 0, [], [], 0
+
+    def flush():
+        every = np.concatenate(sets)
+        distinct, times = np.unique(every, return_counts=True)
+        cuts = np.r_[np.searchsorted(distinct, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)), len(distinct)]
+        rows = [{"block": (base + count) % (1 << bits), "from": -1, "keys": every.tobytes(), "ids": np.array(ids, np.int64).tobytes(),
+                 "sizes": np.array([len(s) for s in sets], np.int64).tobytes()}]
+        rows += [{"block": b, "from": b, "keys": distinct[cuts[b]:cuts[b + 1]].tobytes(), "counts": times[cuts[b]:cuts[b + 1]].astype(np.uint32).tobytes()}
+                 for b in range(1 << bits)]
+        return _table([r | {"buffer": base + count} for r in rows], names, kinds).to_batches()
 
-    With ``percent`` 0 these are all its hashes.
-    """
     for batch in batches:
-        sets = list(shingle_sets(batch.column(1), width))
-        parts = [s[:len(s) - -(-percent * len(s) // 100) + 1] for s in sets]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-             pa.array([p.tobytes() for p in parts], pa.binary())], names=["id", "digest", "keys"])
+        for i, s in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), width)):
+            ids.append(i)
+            sets.append(s)
+            held += len(s)
+            if held >= BUFFER:
+                yield from flush()
+                ids, sets, held, count = [], [], 0, count + 1
+    if ids:
+        yield from flush()
 
 
-def _spread_keys(batches):
+def _total_counts(table: pa.Table) -> pa.Table:
+    """Within one column block: in how many documents each buffer's shingles occur altogether."""
+    rows = table.to_pylist()
+    counted = [r for r in rows if r["from"] >= 0]
+    keys = [_array(r["keys"], np.uint64) for r in counted]
+    _, which = np.unique(np.concatenate([np.zeros(0, np.uint64), *keys]), return_inverse=True)
+    total = np.bincount(which, np.concatenate([np.zeros(0), *[_array(r["counts"], np.uint32) for r in counted]]))
+    out, at = [r for r in rows if r["from"] < 0], 0
+    for r, own in zip(counted, keys):
+        out.append({"buffer": r["buffer"], "from": r["from"], "counts": total[which[at:at + len(own)]].astype(np.uint32).tobytes()})
+        at += len(own)
+    return _table(out, ["buffer", "from", "keys", "counts", "ids", "sizes"], [pa.int64(), pa.int32(), *[pa.binary()] * 4])
+
+
+def _rarest_keys(table: pa.Table, percent: int) -> pa.Table:
+    """The rarest shingles of each set, as many as a partner may need to meet it, if others have them."""
+    head, *blocks = table.sort_by("from").to_pylist()
+    every, counts = _array(head["keys"], np.uint64), np.concatenate([_array(b["counts"], np.uint32) for b in blocks])
+    counts = counts[np.searchsorted(np.unique(every), every)]
+    keys, reps, at = [every[:0]], [], 0
+    for i, n in zip(_array(head["ids"], np.int64).tolist(), _array(head["sizes"], np.int64).tolist()):
+        own, common = every[at:at + n], counts[at:at + n]
+        first = np.lexsort((own, common))[:n - -(-percent * n // 100) + 1]
+        keys.append(own[first[common[first] > 1]])
+        reps.append(np.full(len(keys[-1]), i))
+        at += n
+    return pa.table({"key": np.concatenate(keys).view(np.int64), "rep": np.concatenate(reps).astype(np.int64)})
+
+
+def _digested_sets(batches, width: int, with_keys: bool):
     for batch in batches:
-        parts = [_array(k, np.int64) for k in batch.column(1).to_pylist()]
-        if parts:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(parts)), pa.array(np.repeat(batch.column(0).to_numpy(), [len(p) for p in parts]))],
-                names=["key", "rep"])
+        sets = [s.tobytes() for s in shingle_sets(batch.column(1), width)]
+        digests = [hashlib.blake2b(s, digest_size=16).digest() for s in sets]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(digests, pa.binary()), pa.array(sets if with_keys else [None] * len(sets), pa.binary())],
+                                         names=["id", "digest", "keys"])
 
 
 def _multiply_tile(table: pa.Table, percent: int) -> pa.Table:
@@ -193,32 +237,41 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     spark = docs.sparkSession
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     bits = max(6, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
+
     sizes = materialize(
         docs.mapInArrow(partial(_column_blocks, width=width, bits=bits), _BLOCKS)
         .groupBy("block").applyInArrow(_count_shared, _COUNTS)
         .groupBy("buffer").applyInArrow(_add_up, _SIZES))
 
-    def digested(ids: DataFrame, percent: int) -> DataFrame:
-        """Sets of the documents with these ids; texts are shuffled only if the ids can't be broadcast."""
+    def chosen(ids: DataFrame) -> DataFrame:
+        """The documents with these ids; texts are shuffled only if the ids can't be broadcast."""
         ids = materialize(ids.distinct())
-        chosen = docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_semi")
-        return chosen.where("text is not null").select("id", "text").mapInArrow(
-            partial(_digested_sets, width=width, percent=percent), "id long, digest binary, keys binary").where("length(keys) > 0")
+        return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_semi").select("id", "text")
+
+    def digested(some: DataFrame, with_keys: bool) -> DataFrame:
+        return some.mapInArrow(partial(_digested_sets, width=width, with_keys=with_keys), "id long, digest binary, keys binary")
+
+    enough = f"id is not null and n_shingles > 0 and 100 * n_shared >= {percent} * n_shingles"
+    members = materialize(digested(chosen(sizes.where(enough).select("id")), False).select("id", "digest"))
+    classes = materialize(members.groupBy("digest").agg(F.min("id").alias("rep"), F.count("*").alias("copies")))
 
-    alive = f"id is not null and n_shingles > 0 and 100 * n_shared >= {percent} * n_shingles"
-    members = materialize(digested(sizes.where(alive).select("id"), percent))
-    classes = members.groupBy("digest").agg(F.min("id").alias("rep"), F.count("*").alias("copies"), F.any_value("keys").alias("keys"))
+    def rarest(buffer: pa.Table) -> pa.Table:
+        return _rarest_keys(buffer, percent)
 
-    meeting = materialize(classes.select("rep", "keys").mapInArrow(_spread_keys, "key long, rep long"))
+    meeting = materialize(
+        chosen(classes.select(F.col("rep").alias("id"))).mapInArrow(
+            partial(_key_blocks, width=width, bits=bits),
+            "block int, buffer long, from int, keys binary, counts binary, ids binary, sizes binary")
+        .groupBy("block").applyInArrow(_total_counts, "buffer long, from int, keys binary, counts binary, ids binary, sizes binary")
+        .groupBy("buffer").applyInArrow(rarest, "key long, rep long"))
     groups = meeting.groupBy("key").agg(F.min("rep").alias("first"), F.count("*").alias("n")).where("n > 1")
     clusters = connected_components(
         meeting.join(groups, "key").where("rep <> first").select(F.col("rep").alias("a"), F.col("first").alias("b")).distinct())
-    classes = materialize(classes.select("digest", "rep", "copies"))
 
     tiles = clusters.groupBy("label").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
     placed = (classes.join(clusters.withColumnRenamed("node", "rep"), "rep").join(tiles, "label")
               .withColumn("side", F.pmod(F.xxhash64("digest"), F.col("tiles")).cast("int")))
-    sets = digested(clusters.select(F.col("node").alias("id")), 0).withColumnRenamed("id", "rep")
+    sets = digested(chosen(clusters.select(F.col("node").alias("id"))), True).withColumnRenamed("id", "rep")
     dealt = (sets.join(placed, ["rep", "digest"])
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
              .select("label", F.least("side", "other").alias("lo"), F.greatest("side", "other").alias("hi"),
