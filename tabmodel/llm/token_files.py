@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 BLOCK = 1 << 20      # ids after which a block is closed
-CACHE = 600_000      # words whose ids a worker remembers
+CACHE = 1_000_000      # words whose ids a worker remembers
 SAMPLE = 256         # ones between two remembered places of the high bits
 _BLOCKS = "shard int, block int, n_ids long, wide boolean, doc_ids array<long>, ids binary, low binary, high binary"
 
