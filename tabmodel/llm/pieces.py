@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from functools import lru_cache, partial
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from tabmodel.session import materialize
 
 CHUNK = 1 << 15
-CACHE = 800_000
+CACHE = 500_000
 SPACE = "▁"
 _WORD = re.compile(r" *[^ ]+| +")
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
@@ -62,35 +63,44 @@ class Pieces:
         self.prefixes = {p[:n]: (-math.inf, -1) for p in self.weights for n in range(1, len(p))} | self.weights
         # If no piece holds a space after another character, every word begins a piece.
         self.words_are_apart = not any(" " in p.lstrip(" ") for p in self.weights)
+        # Neighbouring characters that some piece holds together; any other two are always apart.
+        self.together = {p[i:i + 2] for p in self.weights for i in range(len(p) - 1)}
         self.words = _WordCache(self)
 
-    def paths(self, text: str, start: int = 0, own: int | None = None):
-        """Best weight from ``start`` to each position, over pieces that begin before ``own``."""
-        n = len(text)
-        best, back = [-math.inf] * (n + 1), [None] * (n + 1)
+    def paths(self, text: str, start: int = 0, own: int | None = None) -> tuple[list[float], list[int]]:
+        """Best weight from ``start`` to each position, and where its last piece begins.
+
+        Only pieces that begin before ``own`` count.
+        """
+        n, get = len(text), self.prefixes.get
+        best, begin = [-math.inf] * (n + 1), [0] * (n + 1)
         best[start] = 0.0
-        get = self.prefixes.get
         for a in range(start, n if own is None else own):
-            here = best[a]
+            here, z = best[a], a + 1
             if here == -math.inf:
                 continue
-            for z in range(a + 1, n + 1):
-                found = get(text[a:z])
-                if found is None:
+            found = get(text[a])
+            if (found is None or found[1] < 0) and here + self.fallback > best[z]:
+                best[z], begin[z] = here + self.fallback, a
+            while found is not None:
+                weight = here + found[0]
+                if weight > best[z]:
+                    best[z] = weight
+                    begin[z] = a
+                z += 1
+                if z > n:
                     break
-                if here + found[0] > best[z]:
-                    best[z], back[z] = here + found[0], (a, found[1])
-            if here + self.fallback > best[a + 1]:
-                best[a + 1], back[a + 1] = here + self.fallback, (a, -1)
-        return best, back
+                found = get(text[a:z])
+        return best, begin
 
     def trace(self, text: str) -> list[int]:
         """Ids of the best segmentation of ``text``."""
-        back, at, out = self.paths(text)[1], len(text), []
+        begin, at, out = self.paths(text)[1], len(text), []
         while at:
-            a, piece = back[at]
-            if piece >= 0:
-                out.append(piece)
+            a = begin[at]
+            piece = self.weights.get(text[a:at])
+            if piece is not None:
+                out.append(piece[1])
             else:
                 out += [self.byte_ids.get(b, self.unknown) for b in reversed(text[a:at].encode())]
             at = a
@@ -125,9 +135,14 @@ class Pieces:
         tail = ends(self.paths(text[last:], 0, own - last)[0], last)
         return head[:, None] + middle + tail[None, :]
 
-    def decode(self, ids) -> str:
-        """The text that was encoded."""
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode(errors="replace")[1:]
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """The texts that were encoded, without the space put before them."""
+        offsets = ids.offsets.to_numpy()
+        taken = pa.array(self.bytes_of, pa.large_binary()).take(ids.values[offsets[0]:offsets[-1]])
+        _, ends, data = taken.buffers()
+        at = np.frombuffer(ends, np.int64)[offsets - offsets[0]].tolist()
+        data = memoryview(data or b"")
+        return [str(data[a:z], "utf-8", "replace")[1:] for a, z in zip(at, at[1:])]
 
 
 class _WordCache(dict):
@@ -137,7 +152,9 @@ class _WordCache(dict):
         self.pieces = pieces
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.pieces.trace(word), np.int32).tobytes()
+        together = self.pieces.together
+        cut = next((i for i in range(len(word) - 1, 0, -1) if word[i - 1:i + 1] not in together), 0)
+        ids = self[word[:cut]] + self[word[cut:]] if cut and len(word) <= 64 else array("i", self.pieces.trace(word)).tobytes()
         if len(word) <= 64:
             if len(self) >= CACHE:
                 self.clear()
@@ -235,8 +252,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text_column: str = "text", c
 def _decode(batches, model_file: str):
     pieces = load_pieces(model_file)
     for batch in batches:
-        ids = batch.column(1).to_pylist()
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([pieces.decode(i or ()) for i in ids], pa.string())],
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(pieces.decode(batch.column(1)), pa.string())],
                                          names=["row", "decoded"])
 
 
