@@ -24,6 +24,7 @@ from tabmodel.operators.ranking import (
     assign_deciles,
     broadcast_if_small,
     equal_count_decile,
+    null_safe_join,
     quantile_deciles,
     rank_by_score,
     running_totals,
@@ -325,7 +326,7 @@ def evaluate_with_gains(scored: DataFrame, group_cols: Sequence[str] = GROUPS,
     acc = deciles.groupBy(*g).agg(F.sum("count").alias("rows"), F.sum("__hits").alias("__hits"))
     acc = acc.select(*g, "rows", try_ratio(F.col("__hits"), F.col("rows")).alias("accuracy"))
     keys = list(group_cols)
-    out = acc.join(roc, keys, "left").join(ks, keys, "left")
+    out = null_safe_join(null_safe_join(acc, roc, keys, "left"), ks, keys, "left")
     return out.select(*g, "rows", "roc", "accuracy", "ks"), gains
 
 
@@ -338,26 +339,29 @@ def evaluate_scores(scored: DataFrame, group_cols: Sequence[str] = GROUPS,
                                prediction_col)[0]
 
 
-# Score bins of the approximate AUC; the histogram per group never exceeds it.
-APPROX_BINS = 1 << 16
+# Coarse cuts of the approximate AUC, and fine cuts between two coarse ones.
+APPROX_CUTS = 32
 
 
 def approx_roc_auc(scored: DataFrame, group_cols: Sequence[str] = GROUPS,
                    score_col: str = "score", label_col: str = "target",
-                   bins: int = APPROX_BINS) -> DataFrame:
-    """AUC from at most ``bins`` equal-width score bins per group, no sort.
+                   cuts: int = APPROX_CUTS) -> DataFrame:
+    """AUC from about ``cuts`` squared score bins of equal row counts, no sort.
 
-    Bins span each group's own score range, pairs inside one bin count half,
-    so exact ties are handled exactly and the error is bounded by the share
-    of event/non-event pairs that fall in one bin with different scores.
+    Cuts are approximate quantiles of each group's own scores, so bins stay
+    small however concentrated the scores are.  Pairs inside one bin count
+    half: the error is at most half the share of pairs that meet in a bin
+    with different scores, about 1 / ``cuts`` squared.
     """
     g = _g(group_cols)
     s = col(score_col).cast("double")
-    bounds = scored.groupBy(*g).agg(F.min(s).alias("__lo"), F.max(s).alias("__hi"))
-    joined = scored.join(broadcast_if_small(bounds), list(group_cols))
-    width = F.col("__hi") - F.col("__lo")
-    b = F.when(width > 0, F.least(F.floor((s - F.col("__lo")) / width * F.lit(bins)),
-                                  F.lit(bins - 1))).otherwise(F.lit(0)).cast("int")
+    shares = F.array(*[F.lit(i / cuts ** 2) for i in range(cuts ** 2)])
+    bounds = materialize(scored.groupBy(*g).agg(F.percentile_approx(s, shares, 20 * cuts ** 2).alias("__cuts")))
+    bounds = bounds.withColumn("__coarse", F.transform(F.sequence(F.lit(0), F.lit(cuts - 1)),
+                                                       lambda i: F.get("__cuts", i * cuts)))
+    joined = null_safe_join(scored, bounds, list(group_cols))
+    block = F.greatest(F.size(F.filter("__coarse", lambda c: c <= s)) - 1, F.lit(0))
+    b = block * cuts + F.size(F.filter(F.slice("__cuts", block * cuts + 1, F.lit(cuts)), lambda c: c <= s))
     hist = joined.groupBy(*g, b.alias("__bin")).agg(
         F.sum(_y(label_col)).alias("__p"),
         (F.count(F.lit(1)) - F.sum(_y(label_col))).alias("__k"))
@@ -386,10 +390,10 @@ def approx_decile_ks(scored: DataFrame, group_cols: Sequence[str] = GROUPS,
     s = col(score_col).cast("double")
     shares = F.array(*[F.lit(1.0 - i / 10.0) for i in range(1, 10)])
     cuts = scored.groupBy(*g).agg(F.percentile_approx(s, shares, accuracy_param).alias("cuts"))
-    joined = scored.join(broadcast_if_small(cuts), list(group_cols))
+    joined = null_safe_join(scored, broadcast_if_small(cuts), list(group_cols))
     decile = (F.lit(1) + F.size(F.filter(F.col("cuts"), lambda c: c > s))).cast("int")
     agg = joined.groupBy(*g, decile.alias("decile")).agg(
         F.count(F.lit(1)).alias("count"), F.sum(_y(label_col)).alias("target"))
     gains = _gains_from_deciles(agg, group_cols)
     ks = gains.groupBy(*g).agg(F.max("spread").alias("ks_approx"))
-    return cuts.join(ks, list(group_cols), "left").select(*g, "cuts", "ks_approx")
+    return null_safe_join(cuts, ks, list(group_cols), "left").select(*g, "cuts", "ks_approx")

@@ -66,13 +66,13 @@ def small_or_distributed(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     return df
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join on ``keys`` that matches nulls to nulls; keeps left's keys."""
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` that matches nulls to nulls; keeps left's keys."""
     renamed = right
     for k in keys:
         renamed = renamed.withColumnRenamed(k, f"__r_{k}")
     cond = [col(k).eqNullSafe(F.col(f"`__r_{k}`")) for k in keys]
-    joined = left.join(renamed, on=cond, how="inner")
+    joined = left.join(renamed, on=cond, how=how)
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 
@@ -116,7 +116,7 @@ def rank_rows(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
     """
     ordered = _sorted_positions(df, group_cols, order, split_ties, seed)
     offsets = small_or_distributed(_offsets(ordered, group_cols))
-    joined = _null_safe_join(ordered.withColumn(_PID, _pid()), offsets, [_PID, *group_cols])
+    joined = null_safe_join(ordered.withColumn(_PID, _pid()), offsets, [_PID, *group_cols])
     ranked = joined.withColumn(
         rank_col, F.col("__offset") + (_local() - F.col("__first")) + F.lit(1)
     ).withColumnRenamed("__group_rows", group_rows_col)
@@ -138,7 +138,7 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence[Col
     ordered = _sorted_positions(staged, group_cols, order, split_ties, seed)
     sums = {name: F.sum(F.col(f"__v_{name}")) for name in values}
     offsets = small_or_distributed(_offsets(ordered, group_cols, sums))
-    joined = _null_safe_join(ordered.withColumn(_PID, _pid()), offsets, [_PID, *group_cols])
+    joined = null_safe_join(ordered.withColumn(_PID, _pid()), offsets, [_PID, *group_cols])
     local = Window.partitionBy(F.col(_PID), *[col(g) for g in group_cols]).orderBy(_POS)
     local = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = joined

@@ -4,13 +4,17 @@ A folder of tables holds ``dev_accounts`` (development), ``oot1_accounts``
 and ``oot2_accounts`` (out of time), ``score_accounts`` (new rows to score),
 ``label_feed`` (labels that arrive later), ``wide_accounts`` and
 ``variable_list``.  Each job takes ``(spark, tables_dir)`` and returns a
-DataFrame; jobs that need trained models reuse the complete build of the
-same tables and settings, or run it once.
+DataFrame.  Preparation, training and validation are computed from the tables
+every time.  Scoring loads the saved build of the same settings and the same
+files; if a file has changed or there is no build, a new one runs first.
 """
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -31,7 +35,7 @@ from tabmodel.operators.prepare import (
     replace_encoded as put_indices_in_place,
 )
 from tabmodel.plans import build as B
-from tabmodel.session import materialize
+from tabmodel.session import materialize, work_path
 from tabmodel.sources import readers, store
 
 DEFAULTS = BuildConfig()
@@ -48,65 +52,83 @@ def build_inputs(tables_dir: str) -> B.BuildInputs:
     return B.BuildInputs(dev, oot1, oot2, dev_name="dev_accounts")
 
 
-def _root(spark: SparkSession, tables_dir: str, config: BuildConfig = DEFAULTS) -> str:
-    return B.build_root(spark, tables_dir, config)
+def _known_inputs(spark: SparkSession, tables_dir: str, config: BuildConfig) -> tuple[B.BuildInputs, str]:
+    """The modelling inputs with their files' digest, and the folder for builds of them."""
+    inputs = build_inputs(tables_dir)
+    inputs = replace(inputs, files=B.files_digest(spark, inputs))
+    return inputs, B.build_root(spark, tables_dir, config, files=inputs.files)
 
 
 def default_build(spark: SparkSession, tables_dir: str,
                   config: BuildConfig = DEFAULTS) -> tuple[str, dict]:
-    """Folder and manifest of the complete build of these tables."""
-    root = _root(spark, tables_dir, config)
-    return root, B.ensure_build(spark, build_inputs(tables_dir), config, root)
+    """Folder and manifest of the complete build of these tables' present files."""
+    inputs, root = _known_inputs(spark, tables_dir, config)
+    return root, B.ensure_build(spark, inputs, config, root)
+
+
+def _prepared(spark: SparkSession, tables_dir: str, use_oot: bool = True) -> B.Prepared:
+    return B.prepare(spark, replace(build_inputs(tables_dir), use_oot=use_oot), DEFAULTS)
+
+
+def _importance(prepared: B.Prepared) -> DataFrame:
+    train = prepared.rows.where(col("dataset") == F.lit("train"))
+    return B.feature_importance(train, prepared.preparation.features, seed=DEFAULTS.seed,
+                                target=DEFAULTS.target, max_bins_cap=DEFAULTS.max_bins_cap)
+
+
+def training_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str], dict]:
+    """Prepared, scaled rows of all inputs, the top features, and inputs equal to others."""
+    prepared = _prepared(spark, tables_dir)
+    same_as = {k: v for k, v in prepared.bound.same_as.items() if v != "dev"}
+    return B.scaled_rows(prepared), B.top_features(_importance(prepared), DEFAULTS.top_k), same_as
 
 
 # ---------------------------------------------------------------- whole builds
 
 def build_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build, measure and select models; save models, reports and bundle."""
-    return B.build_models(spark, build_inputs(tables_dir), DEFAULTS, _root(spark, tables_dir))
+    inputs, root = _known_inputs(spark, tables_dir, DEFAULTS)
+    return B.build_models(spark, inputs, DEFAULTS, root)
 
 
 def validate_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """AUC, accuracy and KS of every built model on every dataset."""
-    root, _ = default_build(spark, tables_dir)
-    measured = spark.read.parquet(f"{root}/metrics")
+    """AUC, accuracy and KS of every built model, scored anew on every dataset."""
+    root, manifest = default_build(spark, tables_dir)
+    prepared = _prepared(spark, tables_dir)
+    scaled = B.scaled_rows(prepared)
+    scores = reduce(DataFrame.unionByName, [
+        B.score_rows(B.load_build_model(spark, root, manifest, m), m, scaled, DEFAULTS.key_col, DEFAULTS.target)
+        for m in manifest["models"]])
+    measured = B.copy_reused_metrics(metrics.evaluate_scores(scores), prepared.bound.same_as)
     return measured.select("model_type", "dataset", "rows", "roc", "accuracy", "ks")
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Forest importance of every prepared feature, from the build's report."""
-    root, _ = default_build(spark, tables_dir)
-    return spark.read.parquet(f"{root}/importance").select("name", "importance")
+    """Forest importance of every prepared feature on train rows."""
+    return _importance(_prepared(spark, tables_dir, use_oot=False)).select("name", "importance")
 
 
 def prepare_modelling_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled, split, encoded and filled rows of all three inputs."""
-    root, _ = default_build(spark, tables_dir)
-    return spark.read.parquet(f"{root}/prepared")
+    return _prepared(spark, tables_dir).rows
 
 
 def scale_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepared rows divided by train deviations."""
-    root, manifest = default_build(spark, tables_dir)
-    prepared = spark.read.parquet(f"{root}/prepared")
-    preprocessing = B.load_bundle(spark, root)[1]
-    scaler = preprocessing.stages[-1]
-    return scaler.transform(prepared)
+    return B.scaled_rows(_prepared(spark, tables_dir))
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepared rows with the features packed into one array, table order."""
-    root, manifest = default_build(spark, tables_dir)
-    prepared = spark.read.parquet(f"{root}/prepared")
-    return pack_features(prepared, manifest["features"], ["obs_id", "dataset", "target"])
+    prepared = _prepared(spark, tables_dir)
+    return pack_features(prepared.rows, prepared.preparation.features, ["obs_id", "dataset", "target"])
 
 
 def apply_preprocessing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The saved preparation replayed on the table to score, no refitting."""
-    root, manifest = default_build(spark, tables_dir)
-    _, preprocessing = B.load_bundle(spark, root)
-    out = preprocessing.transform(_table(spark, tables_dir, "score_accounts"))
-    return out.select("obs_id", *manifest["features"])
+    """The preparation learned on development rows, applied to the table to score."""
+    learned = _prepared(spark, tables_dir, use_oot=False).preparation
+    out = learned.model().transform(_table(spark, tables_dir, "score_accounts"))
+    return out.select("obs_id", *learned.features)
 
 
 def scoring_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,12 +174,10 @@ def score_and_backtest_labels(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def model_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each built model refitted in memory, saved twice, reloaded and compared."""
-    root, manifest = default_build(spark, tables_dir)
-    scaled = scale_features(spark, tables_dir)
+    scaled, features, _ = training_rows(spark, tables_dir)
     train = scaled.where(col("dataset") == F.lit("train"))
     test = scaled.where(col("dataset") == F.lit("test"))
-    features = manifest["final_vars"]
-    store_root = f"{root}/model_store"
+    store_root = work_path(spark, "model-store", uuid.uuid4().hex)
 
     def round_trip(model_type: str) -> DataFrame:
         fitted = models.train_model(model_type, train, features, seed=DEFAULTS.seed)
@@ -172,8 +192,8 @@ def model_store(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.coalesce(F.max(F.abs(F.col("__s1") - F.col("score"))),
                                    F.lit(0.0)).alias("max_abs_diff"))
 
-    with ThreadPoolExecutor(max_workers=max(1, len(manifest["models"]))) as pool:
-        parts = list(pool.map(round_trip, manifest["models"]))
+    with ThreadPoolExecutor(max_workers=max(1, len(DEFAULTS.models))) as pool:
+        parts = list(pool.map(round_trip, DEFAULTS.models))
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)
@@ -181,15 +201,15 @@ def model_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _train_job(spark: SparkSession, tables_dir: str, model_type: str) -> DataFrame:
-    root, manifest = default_build(spark, tables_dir)
-    scaled = scale_features(spark, tables_dir)
+    scaled, features, _ = training_rows(spark, tables_dir)
     train = scaled.where(col("dataset") == F.lit("train"))
     if model_type == "dense_network":
-        fitted = models.train_dense_network(train, manifest["final_vars"], seed=DEFAULTS.seed).model
+        fitted = models.train_dense_network(train, features, seed=DEFAULTS.seed).model
     else:
-        fitted = models.train_model(model_type, train, manifest["final_vars"], seed=DEFAULTS.seed)
-    store.save_model(fitted, f"{root}/trained", model_type)
-    reloaded = store.load_model(f"{root}/trained", model_type)
+        fitted = models.train_model(model_type, train, features, seed=DEFAULTS.seed)
+    folder = work_path(spark, "trained", uuid.uuid4().hex)
+    store.save_model(fitted, folder, model_type)
+    reloaded = store.load_model(folder, model_type)
     return B.score_rows(reloaded, model_type, scaled, "obs_id", "target")
 
 
@@ -226,9 +246,9 @@ def train_dense_network(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dense_network_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense network build: train, score five datasets, quantile gains, one-row board."""
     from tabmodel.plans.dense import dense_network_build as run
-    root, manifest = default_build(spark, tables_dir)
-    return run(spark, scale_features(spark, tables_dir), manifest["final_vars"],
-               f"{root}/dense_network", seed=DEFAULTS.seed, same_as=manifest.get("same_as"))
+    scaled, features, same_as = training_rows(spark, tables_dir)
+    return run(spark, scaled, features, work_path(spark, "dense-network", uuid.uuid4().hex),
+               seed=DEFAULTS.seed, same_as=same_as)
 
 
 # ---------------------------------------------------------------- column choice

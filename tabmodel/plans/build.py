@@ -13,9 +13,9 @@ Steps, each a Spark job over the whole input:
 7. measure every model on every dataset in one grouped pass, pick Champion
    and Challenger, write reports, and finally the manifest.
 
-The manifest is written first as ``building`` and last as ``complete``;
-scoring refuses a bundle that is not complete, so a stopped build never
-mixes with a finished one, and a rerun overwrites every output.
+Every build writes to a run folder of its own and adds its manifest last, so
+a stopped build is never seen, and results of an earlier one can still be read
+while and after a new one runs.
 """
 
 from __future__ import annotations
@@ -23,10 +23,12 @@ from __future__ import annotations
 import hashlib
 import json
 import threading
+import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -45,13 +47,13 @@ from tabmodel.operators.prepare import (
 )
 from tabmodel.operators.transformers import ScaleBySd
 from tabmodel.session import materialize, timed, work_path
-from tabmodel.sources.readers import BoundDatasets, load_datasets
+from tabmodel.sources.readers import BoundDatasets, load_datasets, resolve_source
 from tabmodel.sources.store import keep_report, load_model, save_model, write_report
 
 SOURCE = "source"
 DATASET = "dataset"
 # Layout version of a build folder; a change makes older folders unused.
-BUILD_FORMAT = 3
+BUILD_FORMAT = 4
 
 
 @dataclass(frozen=True)
@@ -65,6 +67,8 @@ class BuildInputs:
     # False prepares development rows only, e.g. to rank columns of a table
     # that has no out-of-time companions.
     use_oot: bool = True
+    # Digest of the input files, noted in the manifest.
+    files: str = ""
 
 
 @dataclass
@@ -79,9 +83,21 @@ class Prepared:
     id_vars: list[str] = field(default_factory=list)
 
 
-def build_root(spark: SparkSession, tables_dir: str, config: BuildConfig, name: str = "build") -> str:
-    """A stable output folder for a build of the tables in ``tables_dir``."""
-    key = f"{BUILD_FORMAT}|{tables_dir.rstrip('/')}|{config.describe()}"
+def files_digest(spark: SparkSession, inputs: BuildInputs) -> str:
+    """Digest of the input files: it changes with any file's path, size or time of change."""
+    found = []
+    for source in (inputs.dev, inputs.oot1, inputs.oot2):
+        if source is not None:
+            meta = resolve_source(spark, source).select("_metadata.*").select(
+                "file_path", "file_size", "file_modification_time").distinct()
+            found.append(meta.agg(F.bit_xor(F.xxhash64("*")), F.count(F.lit(1))).first())
+    return hashlib.sha1(repr([tuple(r) for r in found]).encode()).hexdigest()
+
+
+def build_root(spark: SparkSession, tables_dir: str, config: BuildConfig, name: str = "build",
+               files: str = "") -> str:
+    """Output folder for builds of the tables in ``tables_dir`` as their files are now."""
+    key = f"{BUILD_FORMAT}|{tables_dir.rstrip('/')}|{config.describe()}|{files}"
     digest = hashlib.sha1(key.encode()).hexdigest()
     return work_path(spark, "builds", f"{name}-{digest[:16]}")
 
@@ -258,19 +274,21 @@ def leaderboard(measured: DataFrame, config: BuildConfig) -> DataFrame:
 # ---------------------------------------------------------------- manifest
 
 def write_manifest(spark: SparkSession, root: str, manifest: dict) -> None:
-    """Write the one-row JSON manifest, replacing an earlier one."""
-    text = json.dumps(manifest, sort_keys=True)
+    """Add a one-row JSON manifest beside earlier ones."""
+    text = json.dumps(manifest | {"finished": time.time()}, sort_keys=True)
     spark.createDataFrame([(text,)], "manifest string").coalesce(1).write.mode(
-        "overwrite").text(f"{root}/manifest")
+        "append").text(f"{root}/manifest")
 
 
 def read_manifest(spark: SparkSession, root: str) -> dict | None:
-    """The manifest of a build folder, or None if there is none."""
+    """The latest manifest of a build folder, or None if it has none."""
     try:
         rows = spark.read.text(f"{root}/manifest").collect()
-    except Exception:
-        return None
-    return json.loads(rows[0][0]) if rows else None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return max((json.loads(r[0]) for r in rows), key=lambda m: m["finished"], default=None)
 
 
 def check_inputs(bound: BoundDatasets, config: BuildConfig) -> None:
@@ -297,10 +315,11 @@ def check_inputs(bound: BoundDatasets, config: BuildConfig) -> None:
 
 def build_models(spark: SparkSession, inputs: BuildInputs, config: BuildConfig,
                  root: str) -> DataFrame:
-    """Run a whole build into ``root`` and return its leaderboard."""
+    """Run a whole build into a new folder under ``root`` and return its leaderboard."""
     if inputs.dev is None:
         raise ValueError("a development input is required")
-    write_manifest(spark, root, {"status": "building"})
+    home, build_id = root, uuid.uuid4().hex
+    root = f"{home}/runs/{build_id}"
     prepared = prepare(spark, inputs, config, root, check=True)
     prep = prepared.preparation
     with timed("feature importance"):
@@ -323,9 +342,11 @@ def build_models(spark: SparkSession, inputs: BuildInputs, config: BuildConfig,
     write_report(copy_reused_metrics(gains, prepared.bound.same_as), root, "gains")
     prep.model().write().overwrite().save(f"{root}/preprocessing")
     picked = {r.selected_model: r.model_type for r in board.collect() if r.selected_model}
-    write_manifest(spark, root, {
+    write_manifest(spark, home, {
         "status": "complete",
-        "build_id": uuid.uuid4().hex,
+        "build_id": build_id,
+        "folder": root,
+        "input_files": inputs.files,
         "final_vars": final_vars,
         "id_vars": list(config.id_cols),
         "char_vars": prep.char_vars,
@@ -380,7 +401,7 @@ def load_bundle(spark: SparkSession, root: str) -> tuple[dict, PipelineModel]:
         raise ValueError(f"no complete build in {root}")
     key = (id(spark), root, manifest.get("build_id"), "preprocessing")
     if key not in _LOADED:
-        _LOADED[key] = PipelineModel.load(f"{root}/preprocessing")
+        _LOADED[key] = PipelineModel.load(f"{manifest['folder']}/preprocessing")
     return manifest, _LOADED[key]
 
 
@@ -389,7 +410,7 @@ def load_build_model(spark: SparkSession, root: str, manifest: dict,
     """A saved model of a complete build, loaded once per session."""
     key = (id(spark), root, manifest.get("build_id"), model_type)
     if key not in _LOADED:
-        _LOADED[key] = load_model(root, model_type)
+        _LOADED[key] = load_model(manifest["folder"], model_type)
     return _LOADED[key]
 
 

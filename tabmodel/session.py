@@ -39,8 +39,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the checkpoint folder for job outputs such as models."""
-    root = checkpoint_root(spark).rstrip("/")
+    """A path for job outputs such as models, in the folder ``spark.checkpoint.dir`` names.
+
+    Applications with the same setting find each other's outputs there.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    root = (configured or checkpoint_root(spark)).rstrip("/")
     return "/".join([root, "tabmodel", *parts])
 
 

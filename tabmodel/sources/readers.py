@@ -46,15 +46,15 @@ def read_table(spark: SparkSession, source, features: Sequence[str], target: str
 
 
 def read_delimited(spark: SparkSession, path: str, delimiter: str = ",",
-                   schema: T.StructType | None = None, multi_line: bool = False) -> DataFrame:
+                   schema: T.StructType | None = None, multi_line: bool = True) -> DataFrame:
     """Read delimited text with a header line.
 
     Types are inferred unless ``schema`` is given; infer once on the
     development file and pass :func:`delimited_schema`'s result for the
     out-of-time files so all three share one set of types.  Values keep
     their surrounding spaces; quotes inside quoted values are doubled.
-    ``multi_line`` allows quoted line breaks but makes each file a single
-    task, so it is off unless the data needs it.
+    ``multi_line`` allows quoted line breaks and makes each file a single task;
+    turn it off for large files known to have none.
     """
     reader = (spark.read.option("header", True).option("sep", delimiter)
               .option("quote", '"').option("escape", '"')
@@ -131,6 +131,9 @@ def load_datasets(spark: SparkSession, dev, oot1=None, oot2=None,
         if twin is not None:
             same_as[label] = twin
         resolved[label] = resolve_source(spark, source)
+    taken = [label for label, df in resolved.items() if source_col.lower() in map(str.lower, df.columns)]
+    if taken:
+        raise ValueError(f"inputs {taken} have a column named {source_col!r}, which the source label needs")
     frames = [resolved[label].withColumn(source_col, F.lit(label)) for label in inputs]
     rows = frames[0]
     for other in frames[1:]:

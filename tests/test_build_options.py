@@ -16,7 +16,7 @@ def test_identical_out_of_time_input_is_scored_once(spark, sf001):
     config = BuildConfig(models=("logistic",))
     root = work_path(spark, "test-builds", "same-oot")
     board = B.build_models(spark, B.BuildInputs(dev, oot1, oot1), config, root).collect()[0]
-    scores = spark.read.parquet(f"{root}/scores")
+    scores = spark.read.parquet(f"{B.read_manifest(spark, root)['folder']}/scores")
     assert scores.where(F.col("dataset") == "oot2").count() == 0
     assert (board.roc_oot1, board.accuracy_oot1, board.ks_oot1) == \
         (board.roc_oot2, board.accuracy_oot2, board.ks_oot2)
@@ -32,7 +32,7 @@ def test_missing_out_of_time_input_uses_development_rows(spark, sf001):
     manifest = B.read_manifest(spark, root)
     assert manifest["oot_fallback"] is True and manifest["fallbacks"] == ["oot1", "oot2"]
     counts = {r.dataset: r["count"] for r in
-              spark.read.parquet(f"{root}/prepared").groupBy("dataset").count().collect()}
+              spark.read.parquet(f"{manifest['folder']}/prepared").groupBy("dataset").count().collect()}
     labelled = spark.read.parquet(dev).where("target IS NOT NULL").count()
     assert counts["oot1"] == counts["oot2"] == labelled
 
