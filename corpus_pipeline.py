@@ -54,7 +54,7 @@ def remove_benchmark_documents(spark: SparkSession, docs: DataFrame, tables_dir:
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace each text by its SentencePiece ids."""
-    encoded = pieces.encode_pieces(docs, vocabulary("piece_bpe_32k.model"))
+    encoded = pieces.encode_pieces(docs, vocabulary("piece_bpe_32k.model"), keep_text=False)
     return encoded.select("doc_id", "lang", "source", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids")
 
 

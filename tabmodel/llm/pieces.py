@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tabmodel.session import materialize
 
 CHUNK = 1 << 15
-CACHE = 500_000
+CACHE = 700_000
 SPACE = "▁"
 _WORD = re.compile(r" *[^ ]+| +")
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
@@ -218,14 +218,16 @@ def _trace_chunks(batches, model_file: str):
         yield pa.RecordBatch.from_arrays([out.column(0), batch.column("nth"), out.column(1)], names=["doc", "nth", "ids"])
 
 
-def encode_pieces(docs: DataFrame, model_file: str, text_column: str = "text", chunk: int = CHUNK) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, text_column: str = "text", chunk: int = CHUNK,
+                  keep_text: bool = True) -> DataFrame:
     """Add ``piece_ids``, the ids of each text's best segmentation.
 
     As usual for SentencePiece, a space is put before the text.  A null or
-    empty text has no ids.  An input column ``piece_ids`` is replaced.  The
+    empty text has no ids.  An input column ``piece_ids`` is replaced, and the
+    text column is left out unless ``keep_text``, which saves moving it.  The
     model file must be readable under the same path on every executor.
     """
-    kept = [c for c in docs.columns if c != "piece_ids"]
+    kept = [c for c in docs.columns if c != "piece_ids" and (keep_text or c != text_column)]
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col(f"`{text_column}`").alias("text"))
     row_type = rows.schema["row"].dataType.simpleString()
     is_long = F.coalesce(F.length("text"), F.lit(0)) > chunk
