@@ -164,7 +164,9 @@ def score_and_backtest_labels(spark: SparkSession, tables_dir: str) -> DataFrame
     root, manifest = default_build(spark, tables_dir)
     scored = B.score_table(spark, root, _table(spark, tables_dir, "score_accounts"))
     labelled = join_labels(scored, _table(spark, tables_dir, "label_feed"))
-    labelled = labelled.withColumn("model_type", F.lit(manifest["selected_model"]))
+    # Scored and joined once; the metrics and the sum of events both read the result.
+    labelled = materialize(labelled.select(
+        F.lit(manifest["selected_model"]).alias("model_type"), "obs_id", "target", "score", "prediction"))
     measured = metrics.evaluate_scores(labelled, ["model_type"], "score", "target", "obs_id",
                                        "prediction")
     events = labelled.groupBy("model_type").agg(F.sum(col("target").cast("long")).alias("events"))
