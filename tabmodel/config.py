@@ -59,8 +59,6 @@ class BuildConfig:
     # Where encoders and missing rates are learned: "train" rows only, or
     # every labelled development row ("dev").
     fit_on: str = "train"
-    # Largest dictionary a string feature may have before the build stops.
-    max_categories: int = 100_000
     # Bin cap for category columns in the importance forest.
     max_bins_cap: int = 256
     extra: dict = field(default_factory=dict, compare=False, hash=False)

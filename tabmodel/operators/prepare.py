@@ -1,22 +1,24 @@
 """Row preparation: labels, splits, encoding, filling, scaling and assembly.
 
 Fitting steps (dictionaries, missing rates, deviations) aggregate train rows
-only; applying steps are narrow ``select`` expressions or MLlib transforms,
+only; applying steps are ``select`` expressions and joins with dictionaries,
 so a fitted preparation scores any table -- or a stream -- without refitting.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StringIndexerModel
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from tabmodel.functions.columns import col
 from tabmodel.functions.hashing import SPLIT_BUCKETS, split_bucket
-from tabmodel.operators.transformers import FillNumeric, ReplaceEncoded, ScaleBySd
+from tabmodel.operators.ranking import rank_rows
+from tabmodel.operators.transformers import DictionaryEncoder, FillNumeric, ReplaceEncoded, ScaleBySd
+from tabmodel.session import work_path
 
 ENCODED_SUFFIX = "__index"
 
@@ -42,15 +44,13 @@ def assign_split(df: DataFrame, key_col: str = "obs_id", seed: int = 12345,
     return df.withColumn("bucket", bucket).withColumn(dataset_col, name)
 
 
-def fit_label_encoder(train: DataFrame, columns: Sequence[str],
-                      max_categories: int | None = None) -> DataFrame:
+def fit_label_encoder(train: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Dictionary rows ``(column_name, value, frequency, idx)`` from train rows.
 
     Values are numbered from 0 by descending frequency, ties by ascending
     value in code-point order; null is not a value.  The counting is one
-    grouped aggregate over all string columns at once.  With
-    ``max_categories`` the number of values per column is checked before
-    any column's values are ordered, so a free-text column fails fast.
+    grouped aggregate over all string columns at once, and the numbering a
+    distributed sort, so a column may have any number of values.
     """
     if not columns:
         schema = "column_name string, value string, frequency bigint, idx double"
@@ -60,42 +60,32 @@ def fit_label_encoder(train: DataFrame, columns: Sequence[str],
         for c in columns])))
     counts = stacked.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("frequency"))
-    if max_categories is not None:
-        sizes = counts.groupBy("column_name").count().where(F.col("count") > max_categories)
-        too_big = {r.column_name: r["count"] for r in sizes.collect()}
-        if too_big:
-            raise ValueError(f"string columns with more than {max_categories} values: {too_big}")
-    w = Window.partitionBy("column_name").orderBy(F.col("frequency").desc(), F.col("value").asc())
-    return counts.withColumn("idx", (F.row_number().over(w) - F.lit(1)).cast("double"))
+    ranked = rank_rows(counts, ["column_name"], [F.col("frequency").desc(), F.col("value").asc()],
+                       split_ties=False)
+    return ranked.select("column_name", "value", "frequency",
+                         (F.col("rank") - F.lit(1)).cast("double").alias("idx"))
 
 
 def encoder_from_dictionary(dictionary: DataFrame, columns: Sequence[str],
-                            max_categories: int = 100_000) -> list[StringIndexerModel]:
-    """MLlib ``StringIndexerModel`` stages holding the learned dictionaries.
+                            path: str | None = None) -> DictionaryEncoder:
+    """Pipeline stage that encodes ``columns`` by a dictionary.
 
-    One stage per column, so each column's category metadata lists exactly
-    its own values.  Null and unseen values map to the dictionary size
-    (``handleInvalid`` keep).  Only the dictionaries reach the driver, in one
-    fetch capped at ``max_categories`` values per column.
+    ``path`` names the folder where the dictionary is stored already; without
+    it, it is written to a new shared folder.  Only the number of values of
+    each column reaches the driver.
     """
-    cap = max_categories * max(1, len(columns)) + 1
-    rows = dictionary.select("column_name", "value", "idx").limit(cap).collect()
-    labels = {c: [] for c in columns}
-    for r in sorted(rows, key=lambda r: (r.column_name, r.idx)):
-        labels[r.column_name].append(r.value)
-    too_big = {c: len(v) for c, v in labels.items() if len(v) > max_categories}
-    if too_big or len(rows) == cap:
-        raise ValueError(f"string columns with more than {max_categories} values: {too_big}")
-    return [StringIndexerModel.from_labels(labels[c], inputCol=c, outputCol=c + ENCODED_SUFFIX,
-                                           handleInvalid="keep")
-            for c in columns]
-
-
-def label_encode(df: DataFrame, encoders: Sequence[StringIndexerModel],
-                 columns: Sequence[str]) -> DataFrame:
+    if path is None:
+        path = work_path(dictionary.sparkSession, "dictionaries", uuid.uuid4().hex)
+        dictionary.write.parquet(path)
+        dictionary = dictionary.sparkSession.read.parquet(path)
+    sizes = {r.column_name: r["count"] for r in dictionary.groupBy("column_name").count().collect()}
+    return DictionaryEncoder(inputCols=list(columns), path=path, sizes=[sizes.get(c, 0) for c in columns],
+                             suffix=ENCODED_SUFFIX)
+
+
+def label_encode(df: DataFrame, encoder: DictionaryEncoder, columns: Sequence[str]) -> DataFrame:
     """Replace string columns by their indices, keeping their names."""
-    return PipelineModel(stages=[*encoders, ReplaceEncoded(inputCols=list(columns),
-                                                           suffix=ENCODED_SUFFIX)]).transform(df)
+    return replace_encoded(encoder.transform(df), columns)
 
 
 def impute_constant(df: DataFrame, columns: Sequence[str], fill_value: float = 0.0) -> DataFrame:
@@ -151,14 +141,14 @@ class Preparation:
     num_vars: list[str]
     features: list[str]
     fill_value: float
-    encoders: list[StringIndexerModel]
+    encoder: DictionaryEncoder
     deviations: list[float] | None = None
 
     def unscaled_model(self) -> PipelineModel:
         """Fill, encode and replace: the prepared (unscaled) features."""
         return PipelineModel(stages=[
             FillNumeric(inputCols=self.num_vars, fillValue=self.fill_value),
-            *self.encoders,
+            self.encoder,
             ReplaceEncoded(inputCols=self.char_vars, suffix=ENCODED_SUFFIX),
         ])
 

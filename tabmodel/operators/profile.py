@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from tabmodel.functions.columns import col, is_missing
 from tabmodel.functions.scores import try_ratio
-from tabmodel.operators.ranking import broadcast_if_small
 
 
 def _stack(pairs: list[tuple[str, Column]], name_col: str, value_col: str) -> Column:
@@ -95,17 +94,19 @@ def unseen_category_profile(rows: DataFrame, dictionary: DataFrame, columns: Seq
     """Per group and string column: rows, null rows, rows and distinct values
     absent from the training dictionary.
 
-    The rows are unpivoted to (column, value) and left-joined to the
-    dictionary, which is broadcast after a size check.
+    The rows are unpivoted to (column, value) and counted before the join, so
+    only distinct values meet the dictionary.
     """
     stacked = rows.select(*[col(b) for b in by],
                           _stack([(c, col(c).cast("string")) for c in columns],
                                   "column_name", "value"))
+    counts = stacked.groupBy(*[col(b) for b in by], "column_name", "value").agg(F.count(F.lit(1)).alias("__n"))
     known = dictionary.select("column_name", "value", F.lit(True).alias("__known"))
-    joined = stacked.join(broadcast_if_small(known), ["column_name", "value"], "left")
+    joined = counts.join(known, ["column_name", "value"], "left")
     unseen = F.col("value").isNotNull() & F.col("__known").isNull()
+    count_of = lambda kept: F.sum(F.when(kept, F.col("__n")).otherwise(F.lit(0)))
     return joined.groupBy(*[col(b) for b in by], "column_name").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("value").isNull()).alias("null_rows"),
-        F.count_if(unseen).alias("unseen_rows"),
-        F.count_distinct(F.when(unseen, F.col("value"))).alias("unseen_values"))
+        F.sum("__n").alias("rows"),
+        count_of(F.col("value").isNull()).alias("null_rows"),
+        count_of(unseen).alias("unseen_rows"),
+        F.count_if(unseen).alias("unseen_values"))

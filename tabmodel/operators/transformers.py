@@ -55,6 +55,40 @@ class FillNumeric(Transformer, HasInputCols, DefaultParamsReadable, DefaultParam
         return _replace_columns(dataset, repl)
 
 
+class DictionaryEncoder(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """Index of each string value, looked up in a stored dictionary by a join.
+
+    ``path`` holds the table ``(column_name, value, idx)`` and ``sizes`` the
+    number of values of each input column.  Null and values that the
+    dictionary lacks get the index after the last one.  Each column ``c``
+    adds ``c`` + ``suffix``, marked as a category column.
+    """
+
+    path = Param(Params._dummy(), "path", "stored dictionary", typeConverter=TypeConverters.toString)
+    sizes = Param(Params._dummy(), "sizes", "values per input column", typeConverter=TypeConverters.toListInt)
+    suffix = Param(Params._dummy(), "suffix", "suffix of the encoded columns", typeConverter=TypeConverters.toString)
+
+    @keyword_only
+    def __init__(self, *, inputCols=None, path=None, sizes=None, suffix="__index"):
+        super().__init__()
+        self._setDefault(suffix="__index")
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        stored = dataset.sparkSession.read.schema("column_name string, value string, idx double").parquet(
+            self.getOrDefault(self.path))
+        out = dataset
+        for name, size in zip(self.getInputCols(), self.getOrDefault(self.sizes)):
+            known = stored.where(F.col("column_name") == F.lit(name)).select(
+                F.col("value").alias("__value"), F.col("idx").alias("__idx"))
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": size + 1}}
+            index = F.coalesce(F.col("__idx"), F.lit(float(size))).alias(
+                name + self.getOrDefault(self.suffix), metadata=nominal)
+            joined = out.join(known, col(name).cast("string") == F.col("__value"), "left")
+            out = joined.select(*[col(c) for c in out.columns], index)
+        return out
+
+
 class ReplaceEncoded(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
     """Put each encoded ``<name><suffix>`` column in place of the raw ``<name>``.
 

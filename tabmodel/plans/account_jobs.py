@@ -302,28 +302,25 @@ def fit_label_encoder(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learn_dictionary(train, chars).select("column_name", "value", "frequency", "idx")
 
 
-def _encoders(spark: SparkSession, tables_dir: str):
+def _encoder(spark: SparkSession, tables_dir: str):
     chars, nums, split = _kept_columns(spark, tables_dir)
     train = split.where(col("dataset") == F.lit("train"))
-    dictionary = materialize(learn_dictionary(train, chars))
-    return chars, nums, dictionary, encoder_from_dictionary(dictionary, chars)
+    dictionary = store.keep_report(learn_dictionary(train, chars), work_path(spark, "dictionaries"), name := uuid.uuid4().hex)
+    return chars, nums, dictionary, encoder_from_dictionary(dictionary, chars, work_path(spark, "dictionaries", name))
 
 
 def label_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first out-of-time table with string features replaced by indices."""
-    chars, _, _, encoders = _encoders(spark, tables_dir)
+    chars, _, _, encoder = _encoder(spark, tables_dir)
     oot1 = _table(spark, tables_dir, "oot1_accounts").select("obs_id", *chars)
-    return encode_strings(oot1, encoders, chars).select("obs_id", *chars)
+    return encode_strings(oot1, encoder, chars).select("obs_id", *chars)
 
 
 def replace_encoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Development rows with each string feature replaced by its index in place."""
-    chars, _, _, encoders = _encoders(spark, tables_dir)
+    chars, _, _, encoder = _encoder(spark, tables_dir)
     dev = _dev(spark, tables_dir).select("obs_id", *chars, "tenure_months", "monthly_charge")
-    indexed = dev
-    for e in encoders:
-        indexed = e.transform(indexed)
-    return put_indices_in_place(indexed, chars)
+    return put_indices_in_place(encoder.transform(dev), chars)
 
 
 def impute_constant(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -335,7 +332,7 @@ def impute_constant(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unseen_category_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per out-of-time table and string feature: null and never-seen values."""
-    chars, _, dictionary, _ = _encoders(spark, tables_dir)
+    chars, _, dictionary, _ = _encoder(spark, tables_dir)
     oot = None
     for name, label in (("oot1_accounts", "oot1"), ("oot2_accounts", "oot2")):
         part = _table(spark, tables_dir, name).select(*chars).withColumn("source", F.lit(label))

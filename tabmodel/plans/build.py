@@ -53,7 +53,7 @@ from tabmodel.sources.store import keep_report, load_model, save_model, write_re
 SOURCE = "source"
 DATASET = "dataset"
 # Layout version of a build folder; a change makes older folders unused.
-BUILD_FORMAT = 4
+BUILD_FORMAT = 5
 
 
 @dataclass(frozen=True)
@@ -182,10 +182,9 @@ def prepare(spark: SparkSession, inputs: BuildInputs, config: BuildConfig,
         raise ValueError("every candidate column is missing more often than the limit")
     char_vars, num_vars = colsel.split_by_role(rows.schema, kept)
     with timed("dictionaries"):
-        dictionary = fit_label_encoder(fit_rows, char_vars, config.max_categories)
-        dictionary = keep_report(dictionary, root, "dictionary") if root \
-            else materialize(dictionary)
-        encoder = encoder_from_dictionary(dictionary, char_vars, config.max_categories)
+        home = root or work_path(spark, "preparations", uuid.uuid4().hex)
+        dictionary = keep_report(fit_label_encoder(fit_rows, char_vars), home, "dictionary")
+        encoder = encoder_from_dictionary(dictionary, char_vars, f"{home}/dictionary")
     prep = Preparation(char_vars, num_vars, kept, float(config.fill_value), encoder)
     key, target = config.key_col, config.target
     prepared = prep.unscaled_model().transform(rows).select(

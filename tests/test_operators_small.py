@@ -106,3 +106,11 @@ def test_single_model_has_no_challenger(spark):
 def test_null_metric_counts_as_unstable(spark):
     rows = _metric_rows(spark, {"m": [40.0, None, 40.0, 40.0, 40.0]})
     assert select_champion(rows).collect()[0].counter == 1
+
+
+def test_a_column_may_have_very_many_values(spark):
+    # Made-up values: v000000 twice, all others once.
+    train = spark.range(150_001).selectExpr("format_string('v%06d', greatest(id - 1, 0)) as s")
+    encoder = encoder_from_dictionary(fit_label_encoder(train, ["s"]), ["s"])
+    new = spark.createDataFrame([("v000000", "x"), ("v149999", "x"), ("other", "x"), (None, "x")], "s string, note string")
+    assert [r.s for r in label_encode(new, encoder, ["s"]).orderBy("s").collect()] == [0.0, 149_999.0, 150_000.0, 150_000.0]
