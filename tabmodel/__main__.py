@@ -22,8 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tabmodel.config import BuildConfig
-from tabmodel.plans.build import BuildInputs, build_models, score_table
-from tabmodel.sources.readers import delimited_schema, read_delimited
+from tabmodel.plans.build import BuildInputs, build_models, load_bundle, reduce_table, score_table
+from tabmodel.sources.readers import delimited_schema, read_delimited, read_typed_delimited, read_variable_list, resolve_source
 
 
 def _names(text: str | None) -> tuple[str, ...]:
@@ -59,6 +59,13 @@ def _parser() -> argparse.ArgumentParser:
     b.add_argument("--top", type=int, default=30)
     b.add_argument("--metric", default="ks", choices=["ks", "roc", "accuracy"])
     b.add_argument("--baseline", default="train")
+    r = sub.add_parser("reduce", help="write a kept-variable list for a very wide table")
+    r.add_argument("--table", required=True)
+    r.add_argument("--out", required=True, help="folder for the list, to be given to build --variable-list")
+    r.add_argument("--limit", type=int, default=300)
+    r.add_argument("--target", default="target")
+    r.add_argument("--key", default="obs_id")
+    r.add_argument("--ids", default="obs_id,account_id,household_key")
     s = sub.add_parser("score", help="score a table with a saved bundle")
     s.add_argument("--bundle", required=True)
     s.add_argument("--table", required=True)
@@ -82,7 +89,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         schema = delimited_schema(dev) if args.delimiter else None
         variables = None
         if args.variable_list:
-            from tabmodel.sources.readers import read_variable_list, resolve_source
             table = read_variable_list(resolve_source(spark, args.variable_list), args.target)
             variables = tuple(r.variable for r in table.collect())
         config = BuildConfig(
@@ -100,10 +106,15 @@ def main(argv: Sequence[str] | None = None) -> None:
                              _read(spark, args.oot2, args.delimiter, schema),
                              dev_name=args.dev.rstrip("/").split("/")[-1])
         build_models(spark, inputs, config, args.out).show(truncate=False)
+    elif args.command == "reduce":
+        config = BuildConfig(target=args.target, key_col=args.key, id_cols=_names(args.ids), width_limit=args.limit)
+        reduce_table(spark, args.table, config).write.mode("overwrite").parquet(args.out)
     else:
-        from tabmodel.sources.readers import resolve_source
-        table = _read(spark, args.table, args.delimiter) if args.delimiter \
-            else resolve_source(spark, args.table)
+        if args.delimiter:
+            types = load_bundle(spark, args.bundle)[0]["column_types"]
+            table = read_typed_delimited(spark, args.table, args.delimiter, types)
+        else:
+            table = resolve_source(spark, args.table)
         scored = score_table(spark, args.bundle, table, args.model)
         scored.write.mode("overwrite").parquet(args.out)
 

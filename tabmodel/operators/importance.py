@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.ml.feature import QuantileDiscretizer
+from pyspark.sql import DataFrame, Window, functions as F
 
 from tabmodel.functions.columns import col
 from tabmodel.operators.models import FEATURES, LABEL, assembler, with_label
@@ -60,37 +59,41 @@ def top_features(importance: DataFrame, k: int = 30) -> list[str]:
     return [r.name for r in rows]
 
 
+def information_values(train: DataFrame, features: Sequence[str], target: str = "target",
+                       bins: int = 20) -> DataFrame:
+    """Information value of each feature, as ``(name, importance)``.
+
+    Every feature is cut into about ``bins`` equal-count bins.  Its value is
+    the sum over bins of (p - q) ln(p / q), p and q being the bin's shares of
+    events and of non-events, less what chance alone gives; at least 0.  All
+    features are binned in one pass and counted in a second.
+    """
+    binned = [f"__bin{i}" for i in range(len(features))]
+    cuts = QuantileDiscretizer(numBuckets=bins, relativeError=0.002, handleInvalid="keep",
+                               inputCols=list(features), outputCols=binned)
+    data = train.select(*[col(f).cast("double").alias(f) for f in features], col(target).cast("long").alias("__y"))
+    long = cuts.fit(data).transform(data).select("__y", F.inline(F.array(*[
+        F.struct(F.lit(f).alias("name"), F.col(b).alias("bin")) for f, b in zip(features, binned)])))
+    counts = long.groupBy("name", "bin").agg(F.sum("__y").alias("p"), F.sum(1 - F.col("__y")).alias("q"))
+    whole = Window.partitionBy("name")  # a feature has few bins
+    shares = counts.select("name", F.sum("p").over(whole).alias("events"), F.sum("q").over(whole).alias("others"),
+                           *[((F.col(c) + 0.5) / (F.sum(c).over(whole) + 1)).alias(c) for c in ("p", "q")])
+    chance = (F.count(F.lit(1)) - 1) * (1 / F.greatest(F.first("events"), F.lit(1)) + 1 / F.greatest(F.first("others"), F.lit(1)))
+    return shares.groupBy("name").agg(F.greatest(
+        F.sum((F.col("p") - F.col("q")) * F.log(F.col("p") / F.col("q"))) - chance, F.lit(0.0)).alias("importance"))
+
+
 def reduce_wide_table(prepared_train: DataFrame, features: Sequence[str],
-                      char_vars: Sequence[str], limit: int = 300, seed: int = 12345,
-                      target: str = "target", max_bins_cap: int = 256) -> DataFrame:
-    """Shrink a feature list to at most ``limit`` names by importance rounds.
-
-    The features are cut into batches of at most ``limit`` columns; a forest
-    ranks each batch on the prepared train rows and each batch keeps a share
-    of ``limit`` proportional to its size; batches are ranked side by side.
-    Rounds repeat until the list fits; a list that already fits gets one
-    round, which only ranks it.
-    Returns ``(variable, importance, round)`` with ``_index`` appended to
-    encoded string columns, so the result reads back as a kept-variable list.
+                      char_vars: Sequence[str], limit: int = 300,
+                      target: str = "target") -> DataFrame:
+    """Shrink a feature list to the ``limit`` names of highest information value.
+
+    All features are compared on one scale, so it doesn't matter where in the
+    table the strong ones stand.  Ties go to the alphabetically first name.
+    Returns ``(variable, importance)`` with ``_index`` appended to encoded
+    string columns, so the result reads back as a kept-variable list.
     """
-    spark: SparkSession = prepared_train.sparkSession
-    current = [(f, None) for f in features]
-    rnd = 0
-    while rnd == 0 or len(current) > limit:
-        rnd += 1
-        names = [f for f, _ in current]
-        batches = [names[i:i + limit] for i in range(0, len(names), limit)]
-
-        def rank_batch(batch: list[str], rnd: int = rnd, total: int = len(names)) -> list:
-            share = min(len(batch), max(1, math.floor(limit * len(batch) / total)))
-            imp = feature_importance(prepared_train, batch, seed=seed + rnd, target=target,
-                                     max_bins_cap=max_bins_cap)
-            rows = imp.orderBy(F.col("importance").desc(), F.col("name").asc()).limit(share)
-            return [(r.name, r.importance) for r in rows.collect()]
-
-        with ThreadPoolExecutor(max_workers=min(4, len(batches))) as pool:
-            kept = [pair for part in pool.map(rank_batch, batches) for pair in part]
-        current = kept
-    encoded = set(char_vars)
-    out = [(f + "_index" if f in encoded else f, imp, rnd) for f, imp in current]
-    return spark.createDataFrame(out, "variable string, importance double, round int")
+    ranked = information_values(prepared_train, features, target)
+    best = ranked.orderBy(F.col("importance").desc(), F.col("name").asc()).limit(limit)
+    variable = F.when(F.col("name").isin(list(char_vars)), F.concat("name", F.lit("_index"))).otherwise(F.col("name"))
+    return best.select(variable.alias("variable"), "importance")

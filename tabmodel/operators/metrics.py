@@ -96,9 +96,13 @@ def classification_report(scored: DataFrame, group_cols: Sequence[str] = GROUPS,
                           label_col: str = "target",
                           prediction_col: str = "prediction") -> DataFrame:
     """Confusion counts with accuracy, precision, recall and F1 (0 on 0/0)."""
-    c = _confusion_counts(scored, group_cols, label_col, prediction_col)
+    return rates_from_counts(_confusion_counts(scored, group_cols, label_col, prediction_col), group_cols)
+
+
+def rates_from_counts(counts: DataFrame, group_cols: Sequence[str] = GROUPS) -> DataFrame:
+    """Add accuracy, precision, recall and F1 to the counts ``rows``, ``tp``, ``fp``, ``fn`` and ``tn``."""
     tp, fp, fn, tn = F.col("tp"), F.col("fp"), F.col("fn"), F.col("tn")
-    return c.select(
+    return counts.select(
         *_g(group_cols), "rows", "tp", "fp", "fn", "tn",
         try_ratio(tp + tn, F.col("rows"), 0.0).alias("accuracy"),
         try_ratio(tp, tp + fp, 0.0).alias("precision"),

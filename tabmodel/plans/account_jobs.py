@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tabmodel.config import BuildConfig
 from tabmodel.functions.columns import col
 from tabmodel.operators import columns as colsel
-from tabmodel.operators import metrics, models, profile
-from tabmodel.operators.importance import reduce_wide_table as shrink_features
+from tabmodel.operators import metrics, models, profile, selection
 from tabmodel.operators.prepare import (
     assemble_features as pack_features,
     assign_split,
@@ -34,11 +33,13 @@ from tabmodel.operators.prepare import (
     label_encode as encode_strings,
     replace_encoded as put_indices_in_place,
 )
+from tabmodel.operators.ranking import assign_deciles
 from tabmodel.plans import build as B
 from tabmodel.session import materialize, work_path
 from tabmodel.sources import readers, store
 
 DEFAULTS = BuildConfig()
+WIDE = BuildConfig(id_cols=("obs_id", "account_id"))
 MODELLING_TABLES = ("dev_accounts", "oot1_accounts", "oot2_accounts")
 
 
@@ -91,18 +92,32 @@ def build_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.build_models(spark, inputs, DEFAULTS, root)
 
 
-def validate_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """AUC, accuracy and KS of every built model, scored anew on every dataset."""
+def _validation_scores(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict]:
+    """Scores of every built model on freshly prepared rows, and inputs equal to others."""
     root, manifest = default_build(spark, tables_dir)
     prepared = _prepared(spark, tables_dir)
     scaled = B.scaled_rows(prepared)
-    scores = reduce(DataFrame.unionByName, [
+    return reduce(DataFrame.unionByName, [
         B.score_rows(B.load_build_model(spark, root, manifest, m), m, scaled, DEFAULTS.key_col, DEFAULTS.target)
-        for m in manifest["models"]])
-    measured = B.copy_reused_metrics(metrics.evaluate_scores(scores), prepared.bound.same_as)
+        for m in manifest["models"]]), prepared.bound.same_as
+
+
+def validate_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """AUC, accuracy and KS of every built model, scored anew on every dataset."""
+    scores, same_as = _validation_scores(spark, tables_dir)
+    measured = B.copy_reused_metrics(metrics.evaluate_scores(scores), same_as)
     return measured.select("model_type", "dataset", "rows", "roc", "accuracy", "ks")
 
 
+def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store ROC points, confusion counts and gains tables of every built model; sum them up."""
+    scores, same_as = _validation_scores(spark, tables_dir)
+    scores, folder = materialize(scores), work_path(spark, "validation", uuid.uuid4().hex)
+    measured, gains = metrics.evaluate_with_gains(scores)
+    B.write_validation(scores, gains, same_as, folder)
+    return B.validation_summary(spark, B.copy_reused_metrics(measured, same_as), folder)
+
+
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forest importance of every prepared feature on train rows."""
     return _importance(_prepared(spark, tables_dir, use_oot=False)).select("name", "importance")
@@ -174,6 +189,33 @@ def score_and_backtest_labels(spark: SparkSession, tables_dir: str) -> DataFrame
         "model_type", "rows", "events", "roc", "accuracy", "ks")
 
 
+def score_account_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Champion score of each account's newest snapshot, in ten deciles, highest risk first."""
+    root, _ = default_build(spark, tables_dir)
+    scored = B.score_table(spark, root, _table(spark, tables_dir, "score_accounts"), keep=("account_id", "obs_id", "snapshot_date"))
+    newest = scored.groupBy("account_id").agg(F.max(F.struct("snapshot_date", "obs_id", "score")).alias("last"))
+    accounts = newest.select("account_id", "last.obs_id", "last.snapshot_date", "last.score")
+    return assign_deciles(accounts, [], "score", "obs_id").select("account_id", "obs_id", "snapshot_date", "score", "decile")
+
+
+def recheck_champion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every saved model measured on newly labelled accounts, with a new choice of Champion.
+
+    A model whose KS on them strays from its train KS counts one more unstable dataset.
+    """
+    root, manifest = default_build(spark, tables_dir)
+    labelled = materialize(join_labels(_table(spark, tables_dir, "score_accounts"), _table(spark, tables_dir, "label_feed")))
+    scores = materialize(reduce(DataFrame.unionByName, [
+        B.score_table(spark, root, labelled, m, keep=("obs_id", "target")).withColumn("model_type", F.lit(m)) for m in manifest["models"]]))
+    events = scores.groupBy("model_type").agg(F.sum(col("target").cast("long")).alias("events"))
+    saved = store.read_report(spark, manifest["folder"], "leaderboard").select(
+        "model_type", "ks_train", "counter", F.col("selected_model").alias("previous"))
+    board = metrics.evaluate_scores(scores, ["model_type"]).join(events, "model_type").join(saved, "model_type")
+    strays = F.coalesce(F.abs(F.col("ks") - F.col("ks_train")) > DEFAULTS.tolerance, F.lit(True)).cast("int")
+    chosen = selection.champion_challenger(board.withColumn("counter", F.col("counter") + strays))
+    return chosen.select("model_type", "rows", "events", "roc", "accuracy", "ks", "ks_train", "counter", "previous", "selected_model")
+
+
 def model_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each built model refitted in memory, saved twice, reloaded and compared."""
     scaled, features, _ = training_rows(spark, tables_dir)
@@ -444,11 +486,16 @@ def attach_target(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reduce_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A kept-variable list of at most 300 columns for the wide table."""
-    wide = _table(spark, tables_dir, "wide_accounts")
-    config = BuildConfig(id_cols=("obs_id", "account_id"))
-    inputs = B.BuildInputs(wide, None, None, dev_name="wide_accounts", use_oot=False)
-    prepared = B.prepare(spark, inputs, config)
-    train = prepared.rows.where(col("dataset") == F.lit("train"))
-    prep = prepared.preparation
-    return shrink_features(train, prep.features, prep.char_vars, limit=config.width_limit,
-                           seed=config.seed)
+    return B.reduce_table(spark, readers.table_path(tables_dir, "wide_accounts"), WIDE)
+
+
+def build_wide_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reduce the wide table to a kept-variable list, then build models on that list.
+
+    There are no out-of-time tables, so development rows stand in for them.
+    """
+    folder = work_path(spark, "wide-builds", uuid.uuid4().hex)
+    listed = store.keep_report(reduce_wide_table(spark, tables_dir), folder, "variable_list")
+    names = tuple(sorted(r.variable for r in readers.read_variable_list(listed).collect()))
+    inputs = B.BuildInputs(readers.table_path(tables_dir, "wide_accounts"), dev_name="wide_accounts")
+    return B.build_models(spark, inputs, replace(WIDE, variable_list=names), folder)

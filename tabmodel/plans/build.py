@@ -30,14 +30,14 @@ from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tabmodel.config import BuildConfig
 from tabmodel.functions.columns import col, resolve_name
 from tabmodel.functions.hashing import SPLIT_BUCKETS, split_bucket
 from tabmodel.operators import columns as colsel
 from tabmodel.operators import metrics, models, profile, selection
-from tabmodel.operators.importance import feature_importance, top_features
+from tabmodel.operators.importance import feature_importance, reduce_wide_table, top_features
 from tabmodel.operators.prepare import (
     Preparation,
     drop_unlabelled,
@@ -48,7 +48,7 @@ from tabmodel.operators.prepare import (
 from tabmodel.operators.transformers import ScaleBySd
 from tabmodel.session import materialize, timed, work_path
 from tabmodel.sources.readers import BoundDatasets, load_datasets, resolve_source
-from tabmodel.sources.store import keep_report, load_model, save_model, write_report
+from tabmodel.sources.store import keep_report, load_model, read_report, save_model, write_report
 
 SOURCE = "source"
 DATASET = "dataset"
@@ -81,6 +81,8 @@ class Prepared:
     missing: DataFrame
     bound: BoundDatasets
     id_vars: list[str] = field(default_factory=list)
+    # Type of every development column, for reading text files to score.
+    column_types: dict = field(default_factory=dict)
 
 
 def files_digest(spark: SparkSession, inputs: BuildInputs) -> str:
@@ -198,7 +200,8 @@ def prepare(spark: SparkSession, inputs: BuildInputs, config: BuildConfig,
     with timed("deviations"):
         prep.deviations = fit_deviations(train, kept)
     ids = [c for c in config.id_cols if c.strip().lower() in {x.lower() for x in dev_df.columns}]
-    return Prepared(prepared, prep, dictionary, missing, bound, ids)
+    types = {f.name.lower(): f.dataType.simpleString() for f in dev_df.drop(SOURCE).schema.fields}
+    return Prepared(prepared, prep, dictionary, missing, bound, ids, types)
 
 
 def scaled_rows(prepared: Prepared) -> DataFrame:
@@ -270,6 +273,36 @@ def leaderboard(measured: DataFrame, config: BuildConfig) -> DataFrame:
                          "selected_model")
 
 
+def write_validation(scores: DataFrame, gains: DataFrame, same_as: dict, folder: str) -> None:
+    """Store ROC points, confusion counts and gains tables of every model and dataset."""
+    peak = F.max("spread").over(Window.partitionBy("model_type", DATASET))  # ten rows each
+    reports = {"roc_points": metrics.roc_curve(scores), "confusion": metrics.confusion_matrix(scores),
+               "gains": gains.withColumn("is_peak", F.col("spread") == peak)}
+    for name, report in reports.items():
+        write_report(copy_reused_metrics(report, same_as), folder, name)
+
+
+def validation_summary(spark: SparkSession, measured: DataFrame, folder: str) -> DataFrame:
+    """One row per model and dataset from stored validation reports and metric rows."""
+    cell = lambda actual, predicted: F.sum(F.when(
+        (F.col("actual") == actual) & (F.col("predicted") == predicted), F.col("rows")).otherwise(0))
+    keys = ["model_type", DATASET]
+    counts = read_report(spark, folder, "confusion").groupBy(*keys).agg(
+        F.sum("rows").alias("rows"), cell(1, 1).alias("tp"), cell(0, 1).alias("fp"), cell(1, 0).alias("fn"), cell(0, 0).alias("tn"))
+    points = read_report(spark, folder, "roc_points").groupBy(*keys).agg(F.count(F.lit(1)).alias("roc_points"))
+    return (metrics.rates_from_counts(counts, keys).join(measured.select(*keys, "roc", "ks"), keys).join(points, keys)
+            .select(*keys, "rows", (F.col("tp") + F.col("fn")).alias("events"), "tp", "fp", "fn", "tn",
+                    "accuracy", "precision", "recall", "f1", "roc", "ks", "roc_points"))
+
+
+def reduce_table(spark: SparkSession, table, config: BuildConfig) -> DataFrame:
+    """Kept-variable list of at most ``config.width_limit`` columns for a wide table."""
+    prepared = prepare(spark, BuildInputs(table, use_oot=False), config)
+    train = prepared.rows.where(col(DATASET) == F.lit("train"))
+    return reduce_wide_table(train, prepared.preparation.features, prepared.preparation.char_vars,
+                             config.width_limit, config.target)
+
+
 # ---------------------------------------------------------------- manifest
 
 def write_manifest(spark: SparkSession, root: str, manifest: dict) -> None:
@@ -338,7 +371,8 @@ def build_models(spark: SparkSession, inputs: BuildInputs, config: BuildConfig,
         measured = keep_report(copy_reused_metrics(measured, prepared.bound.same_as), root,
                                "metrics")
     board = keep_report(leaderboard(measured, config), root, "leaderboard")
-    write_report(copy_reused_metrics(gains, prepared.bound.same_as), root, "gains")
+    with timed("validation reports"):
+        write_validation(scores, gains, prepared.bound.same_as, root)
     prep.model().write().overwrite().save(f"{root}/preprocessing")
     picked = {r.selected_model: r.model_type for r in board.collect() if r.selected_model}
     write_manifest(spark, home, {
@@ -361,6 +395,7 @@ def build_models(spark: SparkSession, inputs: BuildInputs, config: BuildConfig,
         "same_as": {k: v for k, v in prepared.bound.same_as.items() if v != "dev"},
         "target": config.target,
         "key_col": config.key_col,
+        "column_types": prepared.column_types,
     })
     return spark.read.parquet(f"{root}/leaderboard")
 

@@ -46,7 +46,7 @@ def read_table(spark: SparkSession, source, features: Sequence[str], target: str
 
 
 def read_delimited(spark: SparkSession, path: str, delimiter: str = ",",
-                   schema: T.StructType | None = None, multi_line: bool = True) -> DataFrame:
+                   schema: T.StructType | str | None = None, multi_line: bool = True) -> DataFrame:
     """Read delimited text with a header line.
 
     Types are inferred unless ``schema`` is given; infer once on the
@@ -67,6 +67,18 @@ def read_delimited(spark: SparkSession, path: str, delimiter: str = ",",
     return reader.option("inferSchema", True).csv(path)
 
 
+def read_typed_delimited(spark: SparkSession, path: str, delimiter: str, types: dict[str, str],
+                         multi_line: bool = True) -> DataFrame:
+    """Read delimited text whose column types are known, whatever the order of its columns.
+
+    ``types`` maps lower-case column names to Spark SQL types.  A column that
+    isn't listed is read as text.
+    """
+    names = spark.read.option("header", True).option("sep", delimiter).option("quote", '"').option("escape", '"').csv(path).columns
+    schema = ", ".join(f"`{n}` {types.get(n.lower(), 'string')}" for n in names)
+    return read_delimited(spark, path, delimiter, schema=schema, multi_line=multi_line)
+
+
 def delimited_schema(df: DataFrame) -> T.StructType:
     """The inferred schema of a delimited read, for reuse on sibling files."""
     return df.schema

@@ -160,3 +160,48 @@ def test_reports_are_stored_and_read_back_equal(spark, sf001):
     assert set(rows) == {"leaderboard", "gains"}
     assert all(r.equal for r in rows.values())
     assert rows["leaderboard"].rows == 5 and rows["gains"].rows == 250
+
+
+def test_validation_report_agrees_with_its_stored_parts(spark, sf001, board):
+    rows = account_jobs.validation_report(spark, sf001).collect()
+    measured = {(r.model_type, r.dataset): r for r in account_jobs.validate_models(spark, sf001).collect()}
+    assert len(rows) == len(measured) == 10
+    for r in rows:
+        same = measured[r.model_type, r.dataset]
+        assert (r.rows, r.roc, r.ks) == (same.rows, same.roc, same.ks)
+        assert r.tp + r.fn == r.events and r.tp + r.fp + r.fn + r.tn == r.rows and r.accuracy == same.accuracy
+        assert 2 <= r.roc_points <= r.rows + 1
+
+
+def test_build_stores_roc_points_and_confusion_counts(spark, sf001, board):
+    _, manifest = account_jobs.default_build(spark, sf001)
+    points = spark.read.parquet(f"{manifest['folder']}/roc_points").where("model_type = 'logistic' and dataset = 'test'")
+    curve = sorted((r.fpr, r.tpr) for r in points.collect())
+    area = sum((b[0] - a[0]) * (a[1] + b[1]) / 2 for a, b in zip(curve, curve[1:]))
+    assert area == pytest.approx(next(r.roc_test for r in board if r.model_type == "logistic"), abs=1e-9)
+    assert spark.read.parquet(f"{manifest['folder']}/confusion").count() == 2 * 5 * 4
+    assert spark.read.parquet(f"{manifest['folder']}/gains").where("is_peak").count() >= 10
+
+
+def test_account_deciles_hold_each_account_once(spark, sf001, board):
+    rows = account_jobs.score_account_deciles(spark, sf001).collect()
+    newest = duckdb_query(sf001, "SELECT account_id, arg_max(obs_id, (snapshot_date, obs_id)) FROM score_accounts GROUP BY account_id")[1]
+    assert sorted((r.account_id, r.obs_id) for r in rows) == sorted(newest)
+    ordered = sorted(rows, key=lambda r: (-r.score, r.obs_id))
+    assert [r.decile for r in ordered] == sorted(r.decile for r in rows)
+    sizes = [sum(r.decile == d for r in rows) for d in range(1, 11)]
+    assert max(sizes) - min(sizes) <= 1 and sizes == sorted(sizes, reverse=True)
+
+
+def test_champion_is_rechecked_on_new_labels(spark, sf001, board):
+    rows = {r.previous: r for r in account_jobs.recheck_champion(spark, sf001).collect()}
+    old, tested = rows["Champion"], account_jobs.score_and_backtest_labels(spark, sf001).first()
+    assert (old.rows, old.events, old.roc, old.accuracy, old.ks) == (tested.rows, tested.events, tested.roc, tested.accuracy, tested.ks)
+    saved = {r.model_type: r.counter for r in board}
+    assert all(r.counter == saved[r.model_type] + (abs(r.ks - r.ks_train) > 3.0) for r in rows.values())
+    assert {r.selected_model for r in rows.values()} == {"Champion", "Challenger"}
+
+
+def test_wide_build_uses_its_own_list_and_development_rows(spark, sf001):
+    for r in account_jobs.build_wide_models(spark, sf001).collect():
+        assert (r.roc_oot1, r.accuracy_oot1, r.ks_oot1) == (r.roc_oot2, r.accuracy_oot2, r.ks_oot2)

@@ -10,7 +10,7 @@ from tabmodel.plans import build as B
 from tabmodel.sources.readers import read_variable_list
 
 
-def test_wide_table_shrinks_in_rounds_and_keeps_its_signal(spark):
+def test_wide_table_shrinks_and_keeps_its_signal(spark):
     # Made-up table: 320 hash-noise columns, one numeric and one string signal.
     base = spark.range(600).withColumnRenamed("id", "obs_id")
     noise = [(F.abs(F.xxhash64(F.col("obs_id"), F.lit(i))) % 1000 / 1000.0).alias(f"noise_{i:03d}")
@@ -26,8 +26,19 @@ def test_wide_table_shrinks_in_rounds_and_keeps_its_signal(spark):
     assert len(prep.features) == 322
     kept = reduce_wide_table(train, prep.features, prep.char_vars, limit=300)
     rows = kept.collect()
-    assert 0 < len(rows) <= 300
-    assert max(r["round"] for r in rows) >= 1
+    assert len(rows) == 300
     names = {r.variable for r in read_variable_list(kept).collect()}
     assert "strong" in names and "band" in names
     assert "band_index" in {r.variable for r in rows}
+
+
+def test_strong_columns_side_by_side_all_survive(spark):
+    # Made-up table: 1,000 columns, of which the 60 from c400 on follow the target.
+    noise = lambda i: F.abs(F.xxhash64(F.col("id"), F.lit(i))) % 1000
+    target = (F.col("id") % 3 == 0).cast("int")
+    names = [f"c{i:03d}" for i in range(1000)]
+    df = spark.range(800).select(target.alias("target"), *[
+        (noise(i) + (600 * target if 400 <= i < 460 else 0)).cast("double").alias(c) for i, c in enumerate(names)])
+    kept = {r.variable for r in reduce_wide_table(df, names, [], limit=100).collect()}
+    assert len(kept) == 100 and set(names[400:460]) <= kept
+    assert reduce_wide_table(df.select("target", *names[398:401]), names[398:401], [], limit=1).first().variable == "c400"
