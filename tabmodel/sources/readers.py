@@ -46,7 +46,8 @@ def read_table(spark: SparkSession, source, features: Sequence[str], target: str
 
 
 def read_delimited(spark: SparkSession, path: str, delimiter: str = ",",
-                   schema: T.StructType | str | None = None, multi_line: bool = True) -> DataFrame:
+                   schema: T.StructType | str | None = None, multi_line: bool = True,
+                   null_value: str = "") -> DataFrame:
     """Read delimited text with a header line.
 
     Types are inferred unless ``schema`` is given; infer once on the
@@ -54,13 +55,15 @@ def read_delimited(spark: SparkSession, path: str, delimiter: str = ",",
     out-of-time files so all three share one set of types.  Values keep
     their surrounding spaces; quotes inside quoted values are doubled.
     ``multi_line`` allows quoted line breaks and makes each file a single task;
-    turn it off for large files known to have none.
+    turn it off for large files known to have none.  Values equal to
+    ``null_value`` are null, as are places with no value at all.
     """
     reader = (spark.read.option("header", True).option("sep", delimiter)
               .option("quote", '"').option("escape", '"')
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False)
               .option("multiLine", multi_line)
+              .option("nullValue", null_value)
               .option("mode", "FAILFAST"))
     if schema is not None:
         return reader.schema(schema).csv(path)
@@ -72,11 +75,13 @@ def read_typed_delimited(spark: SparkSession, path: str, delimiter: str, types:
     """Read delimited text whose column types are known, whatever the order of its columns.
 
     ``types`` maps lower-case column names to Spark SQL types.  A column that
-    isn't listed is read as text.
+    isn't listed is read as text.  Two quotes are an empty text, or null in a
+    column of another type; a value that doesn't fit its type is an error.
     """
     names = spark.read.option("header", True).option("sep", delimiter).option("quote", '"').option("escape", '"').csv(path).columns
-    schema = ", ".join(f"`{n}` {types.get(n.lower(), 'string')}" for n in names)
-    return read_delimited(spark, path, delimiter, schema=schema, multi_line=multi_line)
+    text = read_delimited(spark, path, delimiter, ", ".join(f"`{n}` string" for n in names), multi_line, null_value="\u0000")
+    kind = {n: types.get(n.lower(), "string") for n in names}
+    return text.select(*[col(n) if kind[n] == "string" else F.nullif(col(n), F.lit("")).cast(kind[n]).alias(n) for n in names])
 
 
 def delimited_schema(df: DataFrame) -> T.StructType:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tabmodel.operators import metrics
 from tabmodel.plans import account_jobs
-from tabmodel.sources.readers import load_datasets, read_delimited
+from tabmodel.sources.readers import load_datasets, read_delimited, read_typed_delimited
 
 
 @pytest.fixture
@@ -61,3 +61,10 @@ def test_reserved_column_and_quoted_line_breaks(spark, tmp_path):
         load_datasets(spark, spark.createDataFrame([(1, "x")], "obs_id int, source string"))
     (tmp_path / "notes.csv").write_text('id,note\n1,"two\nlines"\n2,one\n')
     assert [r.note for r in read_delimited(spark, str(tmp_path / "notes.csv")).orderBy("id").collect()] == ["two\nlines", "one"]
+
+
+def test_known_types_hold_for_text_files(spark, tmp_path):
+    # Made-up file: digits that are text, quoted empties, and columns in another order.
+    (tmp_path / "new.csv").write_text('Code|n|note\n007|"5"|""\n12||\n3|""|x\n')
+    read = read_typed_delimited(spark, str(tmp_path / "new.csv"), "|", {"n": "double", "code": "string", "note": "string"})
+    assert [tuple(r) for r in read.orderBy("Code").collect()] == [("007", 5.0, ""), ("12", None, None), ("3", None, "x")]
