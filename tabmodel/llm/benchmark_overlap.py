@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabmodel.session import materialize
+
 MASKS = ("11011011", "10110111")
 SPAN = 8
 BROADCAST_SEEDS = 1_000_000
@@ -44,21 +46,24 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, id_column: str =
     document where the item would begin).  Null and empty texts, and items of
     fewer than eight words, match nothing; repeated rows give one result.
     """
-    bench = items.select(F.col(item_id_column).alias("item"), _words(F.col(item_text_column)).alias("words")).distinct()
-    seeds = _seeds(bench).select("seed", "item", F.col("at").alias("item_at"), F.col("words").alias("item_words"))
+    bench = items.select(F.col(item_id_column).alias("item"), _words(F.col(item_text_column)).alias("item_words")).distinct()
+    bench = bench.withColumn("item_key", F.xxhash64("item", "item_words"))
+    seeds = _seeds(bench.withColumnRenamed("item_words", "words")).select("seed", "item_key", F.col("at").alias("item_at"))
     if seeds.count() <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
-    places = _seeds(docs.select(F.col(id_column).alias("id"), _words(F.col(text_column)).alias("words")))
-    shift = F.col("at") - F.col("item_at")
-    hits = places.join(seeds, "seed").select(
-        "id", "item", "item_words", "item_at", shift.alias("shift"),
-        F.slice("words", F.greatest(shift, F.lit(0)) + 1, F.size("item_words")).alias("part"))
-    aligned = hits.groupBy("id", "item", "shift", "item_words", "part").agg(
-        F.greatest(F.min("item_at") - SPAN, F.lit(0)).alias("lo"),
-        F.least(F.max("item_at") + 2 * SPAN, F.size("item_words")).alias("hi"))
-    equal = F.size(F.filter(
-        F.sequence(F.col("lo"), F.col("hi") - 1),
-        lambda i: F.get("item_words", i) == F.get("part", i + F.least("shift", F.lit(0)))))
+    texts = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"),
+                        F.xxhash64(F.col(f"`{id_column}`"), F.col(f"`{text_column}`")).alias("doc_key"))
+    places = _seeds(texts.select("doc_key", _words(F.col("text")).alias("words"))).select("seed", "doc_key", "at")
+    # Only hashes and places are shuffled; words are fetched for the alignments found.
+    shift = (F.col("at") - F.col("item_at")).alias("shift")
+    met = materialize(places.join(seeds, "seed").groupBy("doc_key", "item_key", shift).agg(
+        F.greatest(F.min("item_at") - SPAN, F.lit(0)).alias("lo"), (F.max("item_at") + 2 * SPAN).alias("hi")))
+    held = texts.join(met.select("doc_key").distinct(), "doc_key", "left_semi").select("id", "doc_key", _words(F.col("text")).alias("words"))
+    aligned = met.join(bench, "item_key").join(held, "doc_key").withColumn("hi", F.least("hi", F.size("item_words")))
+
+    start = F.greatest("lo", -F.col("shift"))  # an item may begin before the document does
+    part = lambda words, at: F.slice(words, at + 1, F.col("hi") - start)
+    equal = F.size(F.filter(F.zip_with(part("item_words", start), part("words", start + F.col("shift")), lambda a, b: a == b), lambda same: same))
     found = aligned.withColumn("equal", equal).where(
         (F.col("equal") >= F.least(F.lit(min_words), F.ceil(0.8 * F.size("item_words"))))
         & (F.col("equal") >= min_share * (F.col("hi") - F.col("lo"))))
