@@ -15,7 +15,7 @@ from tabmodel.session import materialize
 
 MASKS = ("11011011", "10110111")
 SPAN = 8
-BROADCAST_SEEDS = 1_000_000
+BROADCAST_ROWS = 1_000_000
 
 
 def _words(text: Column) -> Column:
@@ -31,6 +31,11 @@ def _seeds(texts: DataFrame) -> DataFrame:
     return at.withColumn("seed", F.explode(F.array(*hashes)))
 
 
+def _small(rows: DataFrame) -> DataFrame:
+    """Rows of a few numbers each, marked for a broadcast join unless there are too many."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def find_benchmark_passages(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                             item_id_column: str = "item_id", item_text_column: str = "text",
                             min_words: int = 13, min_share: float = 0.6) -> DataFrame:
@@ -49,16 +54,14 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, id_column: str =
     bench = items.select(F.col(item_id_column).alias("item"), _words(F.col(item_text_column)).alias("item_words")).distinct()
     bench = bench.withColumn("item_key", F.xxhash64("item", "item_words"))
     seeds = _seeds(bench.withColumnRenamed("item_words", "words")).select("seed", "item_key", F.col("at").alias("item_at"))
-    if seeds.count() <= BROADCAST_SEEDS:
-        seeds = F.broadcast(seeds)
     texts = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"),
                         F.xxhash64(F.col(f"`{id_column}`"), F.col(f"`{text_column}`")).alias("doc_key"))
     places = _seeds(texts.select("doc_key", _words(F.col("text")).alias("words"))).select("seed", "doc_key", "at")
     # Only hashes and places are shuffled; words are fetched for the alignments found.
     shift = (F.col("at") - F.col("item_at")).alias("shift")
-    met = materialize(places.join(seeds, "seed").groupBy("doc_key", "item_key", shift).agg(
+    met = materialize(places.join(_small(seeds), "seed").groupBy("doc_key", "item_key", shift).agg(
         F.greatest(F.min("item_at") - SPAN, F.lit(0)).alias("lo"), (F.max("item_at") + 2 * SPAN).alias("hi")))
-    held = texts.join(met.select("doc_key").distinct(), "doc_key", "left_semi").select("id", "doc_key", _words(F.col("text")).alias("words"))
+    held = texts.join(_small(met.select("doc_key").distinct()), "doc_key", "left_semi").select("id", "doc_key", _words(F.col("text")).alias("words"))
     aligned = met.join(bench, "item_key").join(held, "doc_key").withColumn("hi", F.least("hi", F.size("item_words")))
 
     start = F.greatest("lo", -F.col("shift"))  # an item may begin before the document does
