@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabmodel.llm.word_hashes import text_bytes
+from tabmodel.llm.word_hashes import count_per_row, text_bytes
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -132,8 +132,7 @@ def _score(column: pa.Array, network: ByteNetwork) -> tuple[list, np.ndarray]:
     """Mean probabilities over all windows of each text, as the best language and its score."""
     data, offsets = text_bytes(column)
     lengths = np.diff(offsets)
-    letters = np.r_[0, np.cumsum(_ASCII_LETTER[data])] if len(data) else np.zeros(1, int)
-    has_letter = letters[offsets[1:]] > letters[offsets[:-1]]
+    has_letter = count_per_row(_ASCII_LETTER[data], offsets) > 0
     for i in np.flatnonzero(~has_letter & (lengths > 0)).tolist():
         has_letter[i] = bool(_LETTER.search(column[i].as_py() or ""))
     per_text = np.where(has_letter, -(-lengths // WINDOW), 0)

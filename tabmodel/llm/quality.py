@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabmodel.llm.word_hashes import SPACES, text_bytes, windows, words
+from tabmodel.llm.word_hashes import SPACES, count_per_row, text_bytes, windows, words
 from tabmodel.session import materialize
 
 WIDTH = 5
@@ -24,11 +24,6 @@ _SYMBOL[list(b"#*$%&|<>")] = True
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def _per_row(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    total = np.r_[0, np.cumsum(flags)]
-    return total[offsets[1:]] - total[offsets[:-1]]
-
-
 def _repeated_words(hashes: np.ndarray) -> int:
     """Words inside runs of five that occur twice or more."""
     found, which, times = np.unique(windows(hashes, WIDTH), return_inverse=True, return_counts=True)
@@ -52,7 +47,7 @@ def _measure(batches):
         data, offsets = text_bytes(text)
         hashes, first = words(text, fold_case=False)
         bounds = list(zip(first[:-1].tolist(), first[1:].tolist()))
-        measured = [np.diff(first), _per_row(_IN_WORD[data] & (data & 0xC0 != 0x80), offsets), _per_row(_SYMBOL[data], offsets),
+        measured = [np.diff(first), count_per_row(_IN_WORD[data] & (data & 0xC0 != 0x80), offsets), count_per_row(_SYMBOL[data], offsets),
                     [_repeated_lines(t) for t in text.to_pylist()], [_repeated_words(hashes[a:z]) for a, z in bounds]]
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *[pa.array(m, pa.int64()) for m in measured]],
                                          names=["id", "host", *MEASURES])

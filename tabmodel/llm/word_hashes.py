@@ -35,6 +35,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0]:at[-1]], at - at[0]
 
 
+def count_per_row(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Number of set flags in each row, without a running total over all bytes."""
+    counts, filled = np.zeros(len(offsets) - 1, np.int64), offsets[1:] > offsets[:-1]
+    if filled.any():
+        counts[filled] = np.add.reduceat(flags, offsets[:-1][filled], dtype=np.int64)
+    return counts
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit hash."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
