@@ -133,6 +133,17 @@ def scale_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.scaled_rows(_prepared(spark, tables_dir))
 
 
+def export_prepared_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scaled rows as pipe-delimited text for trainers outside the cluster, read back from that text.
+
+    The text of each dataset holds the target and the features only.  Each
+    export has a folder of its own, so repeating one adds nothing to another.
+    """
+    prepared = _prepared(spark, tables_dir)
+    rows = B.scaled_rows(prepared).select("dataset", DEFAULTS.target, *prepared.preparation.features)
+    return store.export_delimited(rows, work_path(spark, "exports", uuid.uuid4().hex), by="dataset")
+
+
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepared rows with the features packed into one array, table order."""
     prepared = _prepared(spark, tables_dir)

@@ -34,6 +34,16 @@ def read_report(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir.rstrip('/')}/{name}")
 
 
+def export_delimited(df: DataFrame, path: str, by: str, delimiter: str = "|") -> DataFrame:
+    """Write each value of ``by`` as delimited text with a header line, and read it all back.
+
+    Every value has a folder ``by=value`` of its own, so the text holds only the
+    other columns, in the same order everywhere.  The folder must be new.
+    """
+    df.write.partitionBy(by).option("header", True).option("sep", delimiter).csv(path)
+    return df.sparkSession.read.schema(df.schema).option("header", True).option("sep", delimiter).csv(path).select(*df.columns)
+
+
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
     """True when two DataFrames hold the same rows as multisets."""
     cols = a.columns

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tabmodel.operators import metrics
 from tabmodel.plans import account_jobs
 from tabmodel.sources.readers import load_datasets, read_delimited, read_typed_delimited
+from tabmodel.sources.store import same_rows
 
 
 @pytest.fixture
@@ -68,3 +69,10 @@ def test_known_types_hold_for_text_files(spark, tmp_path):
     (tmp_path / "new.csv").write_text('Code|n|note\n007|"5"|""\n12||\n3|""|x\n')
     read = read_typed_delimited(spark, str(tmp_path / "new.csv"), "|", {"n": "double", "code": "string", "note": "string"})
     assert [tuple(r) for r in read.orderBy("Code").collect()] == [("007", 5.0, ""), ("12", None, None), ("3", None, "x")]
+
+
+def test_exported_text_holds_the_scaled_rows(spark, sf0001):
+    exported = account_jobs.export_prepared_datasets(spark, sf0001)
+    scaled = account_jobs.scale_features(spark, sf0001).select(exported.columns)
+    assert exported.columns[:2] == ["dataset", "target"] and len(exported.columns) == 21
+    assert same_rows(exported, scaled)
