@@ -3,7 +3,7 @@
 Spaced seeds find the places: a fixed mask covers eight neighbouring words and
 ignores some of them, so a passage is still met when single words were
 replaced.  Both sides are hashed under every mask and joined on the hash.
-Around each hit the two texts are then compared word by word.
+Where a hit lines an item up with a document, the two are compared word by word.
 """
 
 from __future__ import annotations
@@ -36,18 +36,34 @@ def _small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
+def _most_equal(places: Column, share: float) -> Column:
+    """Equal words of the fullest stretch in which they make up ``share`` of the words.
+
+    ``places`` has the place of every equal word, in order.  A stretch between
+    two edges has the share when equal words less ``share`` times all words,
+    counted from the beginning, is no lower at its end than at its start.  So
+    with edges sorted by that number, each looks back to the earliest one.
+    """
+    edge = lambda at, n: F.struct(F.round(n - share * at, 6).alias("surplus"), n.alias("n"))
+    edges = F.flatten(F.transform(places, lambda at, n: F.array(edge(at, n), edge(at + 1, n + 1))))
+    state = lambda first, most: F.struct(first.alias("first"), most.alias("most"))
+    return F.aggregate(
+        F.array_sort(edges), state(F.size(places), F.lit(0)),
+        lambda s, e: state(F.least(s["first"], e["n"]), F.greatest(s["most"], e["n"] - s["first"])), lambda s: s["most"])
+
+
 def find_benchmark_passages(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                             item_id_column: str = "item_id", item_text_column: str = "text",
                             min_words: int = 13, min_share: float = 0.6) -> DataFrame:
     """Documents that hold a passage of a benchmark item, also with replaced words.
 
-    A document and an item are compared along the alignment that a seed gives,
-    from one seed before the first hit to one after the last.  They overlap
-    when ``min_words`` words there are equal (for an item of fewer words, four
-    fifths of it) and these make up ``min_share`` of the compared ones.
+    A document and an item are compared along each alignment that a seed
+    gives.  They overlap when some stretch of it, however short a part of the
+    item, has ``min_words`` equal words (for an item of fewer words, four
+    fifths of it) and these make up ``min_share`` of the stretch.
 
     Returns one row per document id and item id: ``n_equal`` (equal words of
-    the best alignment), ``n_item_words`` and ``first_word`` (place in the
+    the best stretch), ``n_item_words`` and ``first_word`` (place in the
     document where the item would begin).  Null and empty texts, and items of
     fewer than eight words, match nothing; repeated rows give one result.
     """
@@ -59,17 +75,14 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, id_column: str =
     places = _seeds(texts.select("doc_key", _words(F.col("text")).alias("words"))).select("seed", "doc_key", "at")
     # Only hashes and places are shuffled; words are fetched for the alignments found.
     shift = (F.col("at") - F.col("item_at")).alias("shift")
-    met = materialize(places.join(_small(seeds), "seed").groupBy("doc_key", "item_key", shift).agg(
-        F.greatest(F.min("item_at") - SPAN, F.lit(0)).alias("lo"), (F.max("item_at") + 2 * SPAN).alias("hi")))
+    met = materialize(places.join(_small(seeds), "seed").select("doc_key", "item_key", shift).distinct())
     held = texts.join(_small(met.select("doc_key").distinct()), "doc_key", "left_semi").select("id", "doc_key", _words(F.col("text")).alias("words"))
-    aligned = met.join(bench, "item_key").join(held, "doc_key").withColumn("hi", F.least("hi", F.size("item_words")))
-
-    start = F.greatest("lo", -F.col("shift"))  # an item may begin before the document does
-    part = lambda words, at: F.slice(words, at + 1, F.col("hi") - start)
-    equal = F.size(F.filter(F.zip_with(part("item_words", start), part("words", start + F.col("shift")), lambda a, b: a == b), lambda same: same))
-    found = aligned.withColumn("equal", equal).where(
-        (F.col("equal") >= F.least(F.lit(min_words), F.ceil(0.8 * F.size("item_words"))))
-        & (F.col("equal") >= min_share * (F.col("hi") - F.col("lo"))))
+    aligned = met.join(bench, "item_key").join(held, "doc_key")
+
+    start = F.greatest(F.lit(0), -F.col("shift"))  # an item may begin before the document does
+    same = F.filter(F.sequence(start, F.size("item_words") - 1), lambda i: F.get("item_words", i) == F.get("words", i + F.col("shift")))
+    found = aligned.withColumn("equal", _most_equal(same, min_share)).where(
+        F.col("equal") >= F.least(F.lit(min_words), F.ceil(0.8 * F.size("item_words"))))
     best = found.groupBy("id", "item").agg(F.max(F.struct("equal", F.size("item_words").alias("n"), "shift")).alias("best"))
     return best.select(F.col("id").alias(id_column), F.col("item").alias(item_id_column),
                        F.col("best.equal").cast("long").alias("n_equal"), F.col("best.n").cast("long").alias("n_item_words"),
