@@ -33,6 +33,16 @@ TEMPLATES = (
     Template("mit", "permission is hereby granted free of charge", "permission is hereby granted free of charge to any person obtaining a copy"),
     Template("gpl-3", "gnu general public license version 3", "licensed under the gnu general public license version 3"),
     Template("gpl-2", "gnu general public license version 2", "licensed under the gnu general public license version 2"),
+    Template("gpl-3", "gnu general public license as published by the free software foundation either version 3",
+             "under the terms of the gnu general public license as published by the free software foundation either version 3 of the license"),
+    Template("gpl-3", "gnu general public license as published by the free software foundation version 3",
+             "under the terms of the gnu general public license as published by the free software foundation version 3 of the license"),
+    Template("gpl-3", "version 3 of the gnu general public license", "under the terms of version 3 of the gnu general public license"),
+    Template("gpl-2", "gnu general public license as published by the free software foundation either version 2",
+             "under the terms of the gnu general public license as published by the free software foundation either version 2 of the license"),
+    Template("gpl-2", "gnu general public license as published by the free software foundation version 2",
+             "under the terms of the gnu general public license as published by the free software foundation version 2 of the license"),
+    Template("gpl-2", "version 2 of the gnu general public license", "under the terms of version 2 of the gnu general public license"),
     Template("lgpl", "gnu lesser general public license", "under the terms of the gnu lesser general public license"),
     Template("agpl-3", "gnu affero general public license", "under the terms of the gnu affero general public license"),
     Template("mpl-2", "mozilla public license", "subject to the terms of the mozilla public license v 2 0"),
