@@ -16,7 +16,7 @@ from tabmodel.llm.benchmark_overlap import drop_contaminated
 from tabmodel.llm.jobs import vocabulary
 from tabmodel.llm.repeated_lines import drop_repeated_lines
 from tabmodel.llm.shingle_join import near_duplicates
-from tabmodel.session import work_path
+from tabmodel.session import materialize, work_path
 
 MIN_LANGUAGE_SCORE = 0.3
 
@@ -36,15 +36,22 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Rows without an id all stay; of rows that repeat an id, one does.
+    Texts decide what is a copy: different ones stay also where they share an
+    id or have none.  Of rows that repeat both id and text, one stays.  Texts
+    without words are copies of nothing.
     """
-    groups = near_duplicates(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    key = F.xxhash64("doc_id", "text")
+    groups = near_duplicates(docs.select(key.alias("key"), "text"), "key").where("n_links > 0")
+    linked = materialize(groups.groupBy("key").agg(F.min("component_id").alias("component"), F.count("*").alias("rows")))
+    named = docs.select(key.alias("key"), "doc_id").join(linked, "key")
+    first = materialize(named.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "key", "rows")).alias("first")).select("first.*"))
+    copies = linked.join(first, "key", "left_anti").select(F.col("key").alias("copied key"))
+    kept = docs.join(copies, key == F.col("copied key"), "left_anti")
+    repeated = first.where("rows > 1").select(F.col("key").alias("repeated key"))
     if repeated.isEmpty():
         return kept
-    return kept.where("doc_id is null").union(kept.where("doc_id is not null").dropDuplicates(["doc_id"]))
+    same = key == F.col("repeated key")
+    return kept.join(repeated, same, "left_anti").union(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def remove_benchmark_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
