@@ -22,6 +22,7 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+_PART = re.compile(r"[A-Za-z0-9+]{20,}")
 _DIGEST = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})")
 _UUID = re.compile(r"[0-9a-fA-F]{8}-(?:[0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}")
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -47,6 +48,7 @@ def find_secrets(text: str, rank_file: str, max_chars_per_token: float = 2.0) ->
     """Secrets of one text by start and kind.
 
     Random strings that overlap a fixed pattern's match aren't listed again.
+    Where a readable name or path is joined to a key, the key alone is listed.
     """
     folded = text.lower()
     spans = []
@@ -56,8 +58,9 @@ def find_secrets(text: str, rank_file: str, max_chars_per_token: float = 2.0) ->
     spans += [Span("hex", *m.span(), True) for m in _HEX.finditer(text)]
     taken = list(spans)
     for m in _LONG.finditer(text):
-        if _is_random(m[0], rank_file, max_chars_per_token) and not any(s.start < m.end() and m.start() < s.end for s in taken):
-            spans.append(Span("random", *m.span(), False))
+        for found in [m] if _is_random(m[0], rank_file, max_chars_per_token) else _PART.finditer(text, *m.span()):
+            if (found is m or _is_random(found[0], rank_file, max_chars_per_token)) and not any(s.start < found.end() and found.start() < s.end for s in taken):
+                spans.append(Span("random", *found.span(), False))
     return in_order(spans, KINDS)
 
 
