@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from tabmodel.llm import language, licenses, personal_data, pieces, secret_scan, spans, token_files
 from tabmodel.llm.benchmark_overlap import find_benchmark_passages
+from tabmodel.llm.exact_copies import exact_copies
+from tabmodel.llm.periodic_runs import find_periodic_runs
+from tabmodel.llm.phrases import mine_phrases
 from tabmodel.llm.quality import judge_quality
 from tabmodel.llm.repeated_lines import drop_repeated_lines
 from tabmodel.llm.shingle_join import near_duplicates
@@ -105,3 +108,26 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [spans.count_base(F.col("spans"), k).alias(f"n_{k}") for k in ("assign", "access", "hex")]
     return found.select("doc_id", *counts, F.sha2(spans.as_text(spans.base_spans(F.col("spans"))), 256).alias("base_sha256"),
                         spans.as_text(F.col("spans")).alias("spans"))
+
+
+def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of exact copies, white space apart, and which of them stays."""
+    return exact_copies(_table(spark, tables_dir, "documents")).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest phrases of each language: 2 to 4 words, found 30 times or more."""
+    return mine_phrases(_table(spark, tables_dir, "documents"))
+
+
+def describe_runs(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: how many, the one said most often, and digests of all runs and of the collapsed text."""
+    found = find_periodic_runs(docs.select("doc_id", "text"))
+    # Exponents are compared as fractions; of equal ones the first run stays.
+    more = lambda a, b: b["length"] * a["period"] > a["length"] * b["period"]
+    best = F.reduce("runs", F.get("runs", F.lit(0)), lambda a, b: F.when(more(a, b), b).otherwise(a))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))

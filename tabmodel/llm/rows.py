@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def packed(docs: DataFrame, **made: Column) -> DataFrame:
@@ -26,3 +27,11 @@ def lower_ascii(text: Column) -> Column:
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(
         F.translate(text, upper, upper.lower()))
+
+
+def row_schema(rows: DataFrame, added: str) -> StructType:
+    """Schema of the column ``row`` of ``rows`` and the columns ``added``, such as ``"n long"``.
+
+    Unlike a schema written as text, it allows any column name inside the row.
+    """
+    return StructType([rows.schema["row"], *StructType.fromDDL(added).fields])

@@ -17,8 +17,6 @@ SPACES = b" \t\n\x0b\x0c\r"
 STEP = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 
-_IN_WORD = np.ones(256, bool)
-_IN_WORD[list(SPACES)] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -35,6 +33,17 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0]:at[-1]], at - at[0]
 
 
+def row_slices(column: pa.Array, size: int) -> list[tuple[int, int]]:
+    """Neighbouring rows in slices of about ``size`` bytes, at least one row each."""
+    ends = text_bytes(column)[1][1:]
+    cuts, at = [0], 0
+    while at < len(ends):
+        before = int(ends[at - 1]) if at else 0
+        at = max(at + 1, int(np.searchsorted(ends, before + size, "right")))
+        cuts.append(at)
+    return list(zip(cuts, cuts[1:]))
+
+
 def count_per_row(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Number of set flags in each row, without a running total over all bytes."""
     counts, filled = np.zeros(len(offsets) - 1, np.int64), offsets[1:] > offsets[:-1]
@@ -55,13 +64,13 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(np.full(n, r % 2**64, np.uint64)) for r in (BASE, pow(BASE, -1, 2**64)))
 
 
-def _pieces(data: np.ndarray):
-    """Cut the buffer into pieces of about STEP bytes that end at white space."""
+def _pieces(data: np.ndarray, in_word: np.ndarray):
+    """Cut the buffer into pieces of about STEP bytes that end between words."""
     a = 0
     while a < len(data):
         z = min(a + STEP, len(data))
         while z < len(data):
-            gaps = np.flatnonzero(~_IN_WORD[data[a:z]])
+            gaps = np.flatnonzero(~in_word[data[a:z]])
             if len(gaps):
                 z = a + int(gaps[-1]) + 1
                 break
@@ -70,16 +79,18 @@ def _pieces(data: np.ndarray):
         a = z
 
 
-def words(column: pa.Array, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word of the column, and the index of each row's first word.
+def word_places(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True,
+                between: bytes = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first byte and last byte of every word in the texts that begin at ``offsets``.
 
-    The second array has one entry more than the column has rows.
+    Words are what stands between the ASCII characters ``between``.
     """
-    data, offsets = text_bytes(column)
+    in_word = np.ones(256, bool)
+    in_word[list(between)] = False
     as_read = _LOWER if fold_case else np.arange(256, dtype=np.uint8)
-    starts, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    for a, z in _pieces(data):
-        inside = _IN_WORD[data[a:z]]
+    starts, ends, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for a, z in _pieces(data, in_word):
+        inside = in_word[data[a:z]]
         edge = np.zeros(z - a + 1, bool)  # a row begins here
         edge[offsets[np.searchsorted(offsets, a):np.searchsorted(offsets, z)] - a] = True
         first, last = inside.copy(), inside.copy()
@@ -91,7 +102,18 @@ def words(column: pa.Array, fold_case: bool = True) -> tuple[np.ndarray, np.ndar
         before = np.where(s > 0, total[s - 1], np.uint64(0)) if len(s) else total[:0]
         hashes.append(mix((total[e] - before) * down[s]))
         starts.append(s + a)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)
+        ends.append(e + a)
+    return np.concatenate(hashes), np.concatenate(starts), np.concatenate(ends)
+
+
+def words(column: pa.Array, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of the column, and the index of each row's first word.
+
+    The second array has one entry more than the column has rows.
+    """
+    data, offsets = text_bytes(column)
+    hashes, starts, _ = word_places(data, offsets, fold_case)
+    return hashes, np.searchsorted(starts, offsets)
 
 
 def windows(hashes: np.ndarray, width: int) -> np.ndarray:
