@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tabmodel.functions.columns import col, resolve_name
+from tabmodel.sources.split_text import split_records
 
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a named Parquet table inside a folder of tables."""
@@ -45,6 +46,16 @@ def read_table(spark: SparkSession, source, features: Sequence[str], target: str
     return df.select(*[col(n) for n in names])
 
 
+def _names(spark: SparkSession, path: str, delimiter: str) -> list[str]:
+    """Column names in the header line of delimited text; nothing else is read."""
+    return spark.read.option("header", True).option("sep", delimiter).option("quote", '"').option("escape", '"').csv(path).columns
+
+
+def _ddl(names: Sequence[str], types: Sequence[str]) -> str:
+    quoted = [n.replace("`", "``") for n in names]
+    return ", ".join(f"`{n}` {t}" for n, t in zip(quoted, types))
+
+
 def read_delimited(spark: SparkSession, path: str, delimiter: str = ",",
                    schema: T.StructType | str | None = None, multi_line: bool = True,
                    null_value: str = "") -> DataFrame:
@@ -54,20 +65,24 @@ def read_delimited(spark: SparkSession, path: str, delimiter: str = ",",
     development file and pass :func:`delimited_schema`'s result for the
     out-of-time files so all three share one set of types.  Values keep
     their surrounding spaces; quotes inside quoted values are doubled.
-    ``multi_line`` allows quoted line breaks and makes each file a single task;
-    turn it off for large files known to have none.  Values equal to
-    ``null_value`` are null, as are places with no value at all.
+    Many tasks share each large file.  ``multi_line`` allows quoted line
+    breaks, for which the text is read once more; turn it off for files known
+    to have none.  Values equal to ``null_value`` are null, as are places with
+    no value at all.
     """
-    reader = (spark.read.option("header", True).option("sep", delimiter)
-              .option("quote", '"').option("escape", '"')
-              .option("ignoreLeadingWhiteSpace", False)
-              .option("ignoreTrailingWhiteSpace", False)
-              .option("multiLine", multi_line)
-              .option("nullValue", null_value)
-              .option("mode", "FAILFAST"))
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", True).csv(path)
+    options = {"sep": delimiter, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false", "nullValue": null_value, "mode": "FAILFAST"}
+    reader = spark.read.options(**options)
+    if not multi_line:
+        reader = reader.option("header", True)
+        return reader.schema(schema).csv(path) if schema is not None else reader.option("inferSchema", True).csv(path)
+    records = split_records(spark, path)
+    if schema is None:
+        found = reader.option("inferSchema", True).csv(records.rdd.map(lambda r: r.record)).schema
+        schema = _ddl(_names(spark, path, delimiter), [f.dataType.simpleString() for f in found])
+    elif isinstance(schema, T.StructType):
+        schema = _ddl(schema.names, [f.dataType.simpleString() for f in schema])
+    return records.select(F.from_csv("record", schema, options | {"multiLine": "true"}).alias("r")).select("r.*")
 
 
 def read_typed_delimited(spark: SparkSession, path: str, delimiter: str, types: dict[str, str],
@@ -78,8 +93,8 @@ def read_typed_delimited(spark: SparkSession, path: str, delimiter: str, types:
     isn't listed is read as text.  Two quotes are an empty text, or null in a
     column of another type; a value that doesn't fit its type is an error.
     """
-    names = spark.read.option("header", True).option("sep", delimiter).option("quote", '"').option("escape", '"').csv(path).columns
-    text = read_delimited(spark, path, delimiter, ", ".join(f"`{n}` string" for n in names), multi_line, null_value="\u0000")
+    names = _names(spark, path, delimiter)
+    text = read_delimited(spark, path, delimiter, _ddl(names, ["string"] * len(names)), multi_line, null_value="\u0000")
     kind = {n: types.get(n.lower(), "string") for n in names}
     return text.select(*[col(n) if kind[n] == "string" else F.nullif(col(n), F.lit("")).cast(kind[n]).alias(n) for n in names])
 

@@ -17,7 +17,8 @@ from tabmodel.sources.store import same_rows
 @pytest.fixture
 def tables(tmp_path, sf0001):
     for name in ("dev_accounts", "oot1_accounts", "oot2_accounts", "score_accounts"):
-        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), tmp_path)
+        # Not shutil.copy: test tables may be read-only, and the copies are written to.
+        shutil.copyfile(os.path.join(sf0001, f"{name}.parquet"), tmp_path / f"{name}.parquet")
     return str(tmp_path)
 
 
