@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import QuantileDiscretizer
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tabmodel.functions.columns import col
@@ -83,6 +85,29 @@ def information_values(train: DataFrame, features: Sequence[str], target: str =
         F.sum((F.col("p") - F.col("q")) * F.log(F.col("p") / F.col("q"))) - chance, F.lit(0.0)).alias("importance"))
 
 
+def drop_near_copies(train: DataFrame, ranked: Sequence[str], limit: int, same_at: float = 0.995) -> list[str]:
+    """The first ``limit`` names that are no near copies of an earlier one.
+
+    A column is a near copy if its correlation with a kept one is at least
+    ``same_at`` or at most ``-same_at``.  Columns are taken in batches of
+    ``limit``, and the correlations of each batch with the kept columns come
+    from one distributed pass, so the matrix never has more than ``2 limit`` rows.
+    """
+    kept: list[str] = []
+    for start in range(0, len(ranked), limit):
+        names = [*kept, *ranked[start:start + limit]]
+        matrix = np.abs(Correlation.corr(assembler(names).transform(train.select(*map(col, names))), FEATURES).first()[0].toArray())
+        places = list(range(len(kept)))
+        for i in range(len(kept), len(names)):
+            # A constant column has no correlation and counts as its own.
+            if len(places) < limit and not (matrix[i, places] >= same_at).any():
+                places.append(i)
+        kept = [names[i] for i in places]
+        if len(kept) == limit:
+            break
+    return kept
+
+
 def reduce_wide_table(prepared_train: DataFrame, features: Sequence[str],
                       char_vars: Sequence[str], limit: int = 300,
                       target: str = "target") -> DataFrame:
@@ -90,10 +115,12 @@ def reduce_wide_table(prepared_train: DataFrame, features: Sequence[str],
 
     All features are compared on one scale, so it doesn't matter where in the
     table the strong ones stand.  Ties go to the alphabetically first name.
+    Of columns that are near copies of one another only the first stays.
     Returns ``(variable, importance)`` with ``_index`` appended to encoded
     string columns, so the result reads back as a kept-variable list.
     """
-    ranked = information_values(prepared_train, features, target)
-    best = ranked.orderBy(F.col("importance").desc(), F.col("name").asc()).limit(limit)
-    variable = F.when(F.col("name").isin(list(char_vars)), F.concat("name", F.lit("_index"))).otherwise(F.col("name"))
-    return best.select(variable.alias("variable"), "importance")
+    found = information_values(prepared_train, features, target).collect()  # one row per feature
+    value = {r.name: r.importance for r in found}
+    ranked = sorted(value, key=lambda name: (-value[name], name))
+    rows = [(f"{name}_index" if name in char_vars else name, value[name]) for name in drop_near_copies(prepared_train, ranked, limit)]
+    return prepared_train.sparkSession.createDataFrame(rows, "variable string, importance double")

@@ -261,26 +261,35 @@ def _roc_from_blocks(blocks: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     return agg.select(*_g(group_cols), roc.alias("roc"))
 
 
+def _score_counts(scored: DataFrame, group_cols: Sequence[str], score_col: str, label_col: str) -> DataFrame:
+    """Events ``p`` and non-events ``k`` of every distinct score (``threshold``)."""
+    return scored.groupBy(*_g(group_cols), col(score_col).alias("threshold")).agg(
+        F.sum(_y(label_col)).alias("p"), (F.count(F.lit(1)) - F.sum(_y(label_col))).alias("k"))
+
+
 def roc_auc(scored: DataFrame, group_cols: Sequence[str] = GROUPS, score_col: str = "score",
             label_col: str = "target") -> DataFrame:
-    """Exact AUC per group: the chance an event outscores a non-event, ties half."""
-    ranked = rank_by_score(scored.select(*_g(group_cols), col(score_col).alias("score"),
-                                         col(label_col).alias("__y")),
-                           group_cols, "score", key_col=None)
-    blocks = ranked.groupBy(*_g(group_cols), "score").agg(
-        F.min("rank").alias("__lo"), F.max("rank").alias("__hi"),
-        F.sum(F.col("__y").cast("long")).alias("__p"), F.count(F.lit(1)).alias("__cnt"),
-        F.first("group_rows").alias("__n"))
-    return _roc_from_blocks(blocks, group_cols)
+    """Exact AUC per group: the chance an event outscores a non-event, ties half.
+
+    Rows are counted by score first, so only distinct scores are sorted.
+    """
+    counts = running_totals(_score_counts(scored, group_cols, score_col, label_col), group_cols,
+                            [F.col("threshold").desc()], {"p": F.col("p"), "k": F.col("k")})
+    dec = "decimal(38,0)"
+    # Twice the non-events that the events of a score outdo, ties counted once.
+    outdone = F.lit(2) * (F.col("total_k") - F.col("cum_k")) + F.col("k")
+    agg = counts.groupBy(*_g(group_cols)).agg(F.sum(F.col("p").cast(dec) * outdone.cast(dec)).alias("__s"),
+                                              F.first("total_p").alias("__P"), F.first("total_k").alias("__N"))
+    den = F.lit(2.0) * F.col("__P").cast("double") * F.col("__N").cast("double")
+    roc = F.when((F.col("__P") > 0) & (F.col("__N") > 0), F.col("__s").cast("double") / den)
+    return agg.select(*_g(group_cols), roc.alias("roc"))
 
 
 def roc_curve(scored: DataFrame, group_cols: Sequence[str] = GROUPS, score_col: str = "score",
               label_col: str = "target") -> DataFrame:
     """One ROC point per distinct score (counting score >= threshold), plus the origin."""
     g = _g(group_cols)
-    hist = scored.groupBy(*g, col(score_col).alias("threshold")).agg(
-        F.sum(_y(label_col)).alias("p"),
-        (F.count(F.lit(1)) - F.sum(_y(label_col))).alias("k"))
+    hist = _score_counts(scored, group_cols, score_col, label_col)
     cum = running_totals(hist, group_cols, [F.col("threshold").desc()],
                          {"p": F.col("p"), "k": F.col("k")})
     points = cum.select(*g, "threshold",

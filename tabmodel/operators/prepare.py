@@ -14,10 +14,11 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, functions as F
 
-from tabmodel.functions.columns import col
+from tabmodel.functions.columns import col, resolve_name
 from tabmodel.functions.hashing import SPLIT_BUCKETS, split_bucket
+from tabmodel.operators.key_filter import build_key_filter
 from tabmodel.operators.ranking import rank_rows
-from tabmodel.operators.transformers import DictionaryEncoder, FillNumeric, ReplaceEncoded, ScaleBySd
+from tabmodel.operators.transformers import DictionaryEncoder, FillNumeric, ReplaceEncoded, ScaleBySd, is_frequent
 from tabmodel.session import work_path
 
 ENCODED_SUFFIX = "__index"
@@ -67,9 +68,12 @@ def fit_label_encoder(train: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def encoder_from_dictionary(dictionary: DataFrame, columns: Sequence[str],
-                            path: str | None = None) -> DictionaryEncoder:
+                            path: str | None = None, spread_by: Sequence[str] | None = None) -> DictionaryEncoder:
     """Pipeline stage that encodes ``columns`` by a dictionary.
 
+    ``spread_by`` names columns of the table to encode that tell most of its
+    rows apart; by default the encoded ones.
+
     ``path`` names the folder where the dictionary is stored already; without
     it, it is written to a new shared folder.  Only the number of values of
     each column reaches the driver.
@@ -78,9 +82,11 @@ def encoder_from_dictionary(dictionary: DataFrame, columns: Sequence[str],
         path = work_path(dictionary.sparkSession, "dictionaries", uuid.uuid4().hex)
         dictionary.write.parquet(path)
         dictionary = dictionary.sparkSession.read.parquet(path)
-    sizes = {r.column_name: r["count"] for r in dictionary.groupBy("column_name").count().collect()}
-    return DictionaryEncoder(inputCols=list(columns), path=path, sizes=[sizes.get(c, 0) for c in columns],
-                             suffix=ENCODED_SUFFIX)
+    counts = dictionary.groupBy("column_name").agg(F.count(F.lit(1)), F.count_if(~is_frequent()))
+    sizes = {name: (size, rare) for name, size, rare in counts.collect()}
+    return DictionaryEncoder(inputCols=list(columns), path=path, sizes=[sizes.get(c, (0, 0))[0] for c in columns],
+                             rare=[sizes.get(c, (0, 0))[1] for c in columns],
+                             spreadCols=list(spread_by or columns), suffix=ENCODED_SUFFIX)
 
 
 def label_encode(df: DataFrame, encoder: DictionaryEncoder, columns: Sequence[str]) -> DataFrame:
@@ -127,10 +133,15 @@ def attach_target(features: DataFrame, labels: DataFrame, key_col: str = "obs_id
 
     Repeated label rows collapse first (a key never has two labels), so the
     inner join is one-to-one on the label side and every feature row with a
-    label appears once per copy.
+    label appears once per copy.  Few keys have labels as a rule, so a bit
+    filter of the labelled keys drops most other rows, with all their columns,
+    before the join shuffles anything.
     """
     one_label = labels.select(col(key_col), col(target)).dropDuplicates([key_col])
-    return features.join(one_label, key_col, "inner")
+    # Hashes depend on the type, so both sides are hashed as the features' type.
+    hashed = F.xxhash64(col(key_col).cast(features.schema[resolve_name(features.columns, key_col)].dataType))
+    known = build_key_filter(one_label.where(col(key_col).isNotNull()), hashed)
+    return known.may_hold(features, hashed).join(one_label, key_col, "inner")
 
 
 @dataclass

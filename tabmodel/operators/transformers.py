@@ -13,10 +13,20 @@ from pyspark.ml import Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tabmodel.functions.columns import col, numeric_as_double
 
+# Values of a column that are looked up in a broadcast table: the most frequent
+# ones, unless they are long, so that the table never exceeds a few megabytes.
+FREQUENT_VALUES = 10_000
+FREQUENT_BYTES = 256
+
+
+def is_frequent() -> Column:
+    """Whether a row of a dictionary belongs to the broadcast part."""
+    return (F.col("idx") < FREQUENT_VALUES) & (F.octet_length("value") <= FREQUENT_BYTES)
+
 
 def _replace_columns(df: DataFrame, replacements: dict) -> DataFrame:
     """Replace the named columns in place, keeping every other column."""
@@ -56,20 +66,27 @@ class FillNumeric(Transformer, HasInputCols, DefaultParamsReadable, DefaultParam
 
 
 class DictionaryEncoder(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
-    """Index of each string value, looked up in a stored dictionary by a join.
+    """Index of each string value, looked up in a stored dictionary.
+
+    ``path`` holds the table ``(column_name, value, idx)``, most frequent
+    values first, ``sizes`` the number of values of each input column and
+    ``rare`` how many of them :func:`is_frequent` excludes.  Frequent values
+    are looked up in a small broadcast table, which settles most rows.  Only a
+    column with rare values needs a shuffled join as well; rows that it has
+    nothing to tell are spread over its tasks by their values in ``spreadCols``.
 
-    ``path`` holds the table ``(column_name, value, idx)`` and ``sizes`` the
-    number of values of each input column.  Null and values that the
-    dictionary lacks get the index after the last one.  Each column ``c``
-    adds ``c`` + ``suffix``, marked as a category column.
+    Null and values that the dictionary lacks get the index after the last one.
+    Each column ``c`` adds ``c`` + ``suffix``, marked as a category column.
     """
 
     path = Param(Params._dummy(), "path", "stored dictionary", typeConverter=TypeConverters.toString)
     sizes = Param(Params._dummy(), "sizes", "values per input column", typeConverter=TypeConverters.toListInt)
+    rare = Param(Params._dummy(), "rare", "rare values per input column", typeConverter=TypeConverters.toListInt)
+    spreadCols = Param(Params._dummy(), "spreadCols", "columns that tell rows apart", typeConverter=TypeConverters.toListString)
     suffix = Param(Params._dummy(), "suffix", "suffix of the encoded columns", typeConverter=TypeConverters.toString)
 
     @keyword_only
-    def __init__(self, *, inputCols=None, path=None, sizes=None, suffix="__index"):
+    def __init__(self, *, inputCols=None, path=None, sizes=None, rare=None, spreadCols=None, suffix="__index"):
         super().__init__()
         self._setDefault(suffix="__index")
         self._set(**self._input_kwargs)
@@ -77,15 +94,26 @@ class DictionaryEncoder(Transformer, HasInputCols, DefaultParamsReadable, Defaul
     def _transform(self, dataset: DataFrame) -> DataFrame:
         stored = dataset.sparkSession.read.schema("column_name string, value string, idx double").parquet(
             self.getOrDefault(self.path))
-        out = dataset
-        for name, size in zip(self.getInputCols(), self.getOrDefault(self.sizes)):
-            known = stored.where(F.col("column_name") == F.lit(name)).select(
-                F.col("value").alias("__value"), F.col("idx").alias("__idx"))
+        out, spread_by = dataset, self.getOrDefault(self.spreadCols)
+        for name, size, rare in zip(self.getInputCols(), *(self.getOrDefault(p) for p in (self.sizes, self.rare))):
+            own = stored.where(F.col("column_name") == F.lit(name))
+            frequent = own.where(is_frequent()).select(F.col("value").alias("__value"), F.col("idx").alias("__idx"))
+            kept = [col(c) for c in out.columns]
+            value = col(name).cast("string")
+            joined = out.join(F.broadcast(frequent), value == F.col("__value"), "left")
+            index = F.col("__idx")
+            if rare:
+                # Rows already settled, and nulls, match nothing; their hash keeps them off one another's task.
+                open_value = F.when(F.isnull("__idx"), value)
+                spread = F.when(open_value.isNotNull(), 0).otherwise(F.xxhash64(*map(col, spread_by)))
+                wanted = F.struct(open_value.alias("value"), spread.alias("spread")).alias("__wanted")
+                others = own.where(~is_frequent()).select(
+                    F.struct("value", F.lit(0).cast("long").alias("spread")).alias("__rare"), F.col("idx").alias("__rare_idx"))
+                joined = joined.select(*kept, "__idx", wanted).join(others, F.col("__wanted") == F.col("__rare"), "left")
+                index = F.coalesce(index, F.col("__rare_idx"))
             nominal = {"ml_attr": {"type": "nominal", "num_vals": size + 1}}
-            index = F.coalesce(F.col("__idx"), F.lit(float(size))).alias(
-                name + self.getOrDefault(self.suffix), metadata=nominal)
-            joined = out.join(known, col(name).cast("string") == F.col("__value"), "left")
-            out = joined.select(*[col(c) for c in out.columns], index)
+            out = joined.select(*kept, F.coalesce(index, F.lit(float(size))).alias(
+                name + self.getOrDefault(self.suffix), metadata=nominal))
         return out
 
 

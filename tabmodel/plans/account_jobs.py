@@ -119,8 +119,9 @@ def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Forest importance of every prepared feature on train rows."""
-    return _importance(_prepared(spark, tables_dir, use_oot=False)).select("name", "importance")
+    """Forest importance of every prepared feature on train rows, from the stored report."""
+    found = _importance(_prepared(spark, tables_dir, use_oot=False)).select("name", "importance")
+    return store.keep_report(found, work_path(spark, "importance", uuid.uuid4().hex), "importance")
 
 
 def prepare_modelling_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,12 +137,12 @@ def scale_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_prepared_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scaled rows as pipe-delimited text for trainers outside the cluster, read back from that text.
 
-    The text of each dataset holds the target and the features only.  Each
-    export has a folder of its own, so repeating one adds nothing to another.
+    The text of each dataset holds the target and the features only.  An
+    export replaces the earlier one of the same tables.
     """
     prepared = _prepared(spark, tables_dir)
     rows = B.scaled_rows(prepared).select("dataset", DEFAULTS.target, *prepared.preparation.features)
-    return store.export_delimited(rows, work_path(spark, "exports", uuid.uuid4().hex), by="dataset")
+    return store.export_delimited(rows, B.build_root(spark, tables_dir, DEFAULTS, "export"), by="dataset")
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:

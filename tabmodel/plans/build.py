@@ -30,7 +30,7 @@ from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, functions as F
 
 from tabmodel.config import BuildConfig
 from tabmodel.functions.columns import col, resolve_name
@@ -47,13 +47,13 @@ from tabmodel.operators.prepare import (
 )
 from tabmodel.operators.transformers import ScaleBySd
 from tabmodel.session import materialize, timed, work_path
-from tabmodel.sources.readers import BoundDatasets, load_datasets, resolve_source
+from tabmodel.sources.readers import BoundDatasets, list_files, load_datasets
 from tabmodel.sources.store import keep_report, load_model, read_report, save_model, write_report
 
 SOURCE = "source"
 DATASET = "dataset"
 # Layout version of a build folder; a change makes older folders unused.
-BUILD_FORMAT = 5
+BUILD_FORMAT = 6
 
 
 @dataclass(frozen=True)
@@ -86,13 +86,15 @@ class Prepared:
 
 
 def files_digest(spark: SparkSession, inputs: BuildInputs) -> str:
-    """Digest of the input files: it changes with any file's path, size or time of change."""
+    """Digest of the input files: it changes with any file's path, size or time of change.
+
+    Files are listed, not read.
+    """
     found = []
     for source in (inputs.dev, inputs.oot1, inputs.oot2):
         if source is not None:
-            meta = resolve_source(spark, source).select("_metadata.*").select(
-                "file_path", "file_size", "file_modification_time").distinct()
-            found.append(meta.agg(F.bit_xor(F.xxhash64("*")), F.count(F.lit(1))).first())
+            listed = list_files(spark, source).select("path", "length", "modificationTime")
+            found.append(listed.agg(F.bit_xor(F.xxhash64("*")), F.count(F.lit(1))).first())
     return hashlib.sha1(repr([tuple(r) for r in found]).encode()).hexdigest()
 
 
@@ -165,8 +167,7 @@ def prepare(spark: SparkSession, inputs: BuildInputs, config: BuildConfig,
     """
     bound = load_datasets(spark, inputs.dev, inputs.oot1, inputs.oot2, SOURCE)
     if check:
-        with timed("input checks"):
-            check_inputs(bound, config)
+        check_columns(bound, config)
     rows = label_and_split(bound, config)
     if not inputs.use_oot:
         rows = rows.where(col(SOURCE) == F.lit("dev"))
@@ -186,16 +187,23 @@ def prepare(spark: SparkSession, inputs: BuildInputs, config: BuildConfig,
     with timed("dictionaries"):
         home = root or work_path(spark, "preparations", uuid.uuid4().hex)
         dictionary = keep_report(fit_label_encoder(fit_rows, char_vars), home, "dictionary")
-        encoder = encoder_from_dictionary(dictionary, char_vars, f"{home}/dictionary")
+        encoder = encoder_from_dictionary(dictionary, char_vars, f"{home}/dictionary", spread_by=kept)
     prep = Preparation(char_vars, num_vars, kept, float(config.fill_value), encoder)
     key, target = config.key_col, config.target
-    prepared = prep.unscaled_model().transform(rows).select(
+    # Labels are checked in passing, while the rows are prepared and written.
+    labels = Observation()
+    checked = rows.observe(labels, *bad_labels(bound, config)) if check else rows
+    prepared = prep.unscaled_model().transform(checked).select(
         col(key), col(DATASET), col(target), *[col(c) for c in kept])
     with timed("prepared rows"):
         if root is not None:
             prepared = keep_report(prepared, root, "prepared")
         else:
             prepared = materialize(prepared)
+    if check:
+        found = {source: n for source, n in labels.get.items() if n}
+        if found:
+            raise ValueError(f"targets other than 0 and 1 per input: {found}")
     train = prepared.where(col(DATASET) == F.lit("train"))
     with timed("deviations"):
         prep.deviations = fit_deviations(train, kept)
@@ -323,24 +331,21 @@ def read_manifest(spark: SparkSession, root: str) -> dict | None:
     return max((json.loads(r[0]) for r in rows), key=lambda m: m["finished"], default=None)
 
 
-def check_inputs(bound: BoundDatasets, config: BuildConfig) -> None:
-    """Stop a build whose inputs lack development columns or hold bad labels.
-
-    Missing columns come from the schemas alone; labels other than 0, 1 or
-    null are counted per source in one grouped pass.
-    """
+def check_columns(bound: BoundDatasets, config: BuildConfig) -> None:
+    """Stop a build whose inputs lack development columns; only schemas are read."""
     dev_cols = {c.lower() for c in bound.columns["dev"]} - {config.target.lower()}
     missing = {label: sorted(dev_cols - {c.lower() for c in cols})
                for label, cols in bound.columns.items()}
     missing = {k: v for k, v in missing.items() if v}
     if missing:
         raise ValueError(f"inputs lack development columns: {missing}")
+
+
+def bad_labels(bound: BoundDatasets, config: BuildConfig) -> list[Column]:
+    """Per input, the number of its labels other than 0, 1 and null."""
     y = col(config.target)
-    bad = bound.rows.groupBy(SOURCE).agg(
-        F.count_if(y.isNotNull() & ~y.cast("double").isin(0.0, 1.0)).alias("bad_target"))
-    bad = {r[SOURCE]: r.bad_target for r in bad.collect() if r.bad_target}
-    if bad:
-        raise ValueError(f"targets other than 0 and 1 per input: {bad}")
+    bad = y.isNotNull() & ~F.coalesce(y.try_cast("double").isin(0.0, 1.0), F.lit(False))
+    return [F.count_if(bad & (col(SOURCE) == F.lit(label))).alias(label) for label in bound.columns]
 
 
 # ---------------------------------------------------------------- the build

@@ -18,9 +18,25 @@ from pyspark.sql import DataFrame, SparkSession
 log = logging.getLogger("tabmodel")
 
 
+CLEAN_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
+
+
+def _own_checkpoints(sc) -> None:
+    """Let Spark delete each checkpoint once no DataFrame can read it any more.
+
+    Results are lazy, so only Spark knows when the last reader of a sorted copy
+    is gone.  The setting is read at every checkpoint; a value that the cluster
+    or the user has chosen stays.
+    """
+    live = sc._jsc.sc().conf()
+    if not live.contains(CLEAN_CHECKPOINTS):
+        live.set(CLEAN_CHECKPOINTS, "true")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, setting a local one if needed."""
     sc = spark.sparkContext
+    _own_checkpoints(sc)
     current = sc.getCheckpointDir()
     if current:
         return current

@@ -34,6 +34,14 @@ def resolve_source(spark: SparkSession, source) -> DataFrame:
     return spark.table(text)
 
 
+def list_files(spark: SparkSession, source) -> DataFrame:
+    """Path, length and time of change of the files behind a source; none of them is opened."""
+    is_path = isinstance(source, str) and ("/" in source or source.strip().endswith(".parquet"))
+    files = source.strip() if is_path else resolve_source(spark, source).inputFiles()
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return listing.load(files).drop("content")
+
+
 def read_table(spark: SparkSession, source, features: Sequence[str], target: str) -> DataFrame:
     """Read a stored table projected to ``features`` and the target.
 
@@ -99,6 +107,17 @@ def read_typed_delimited(spark: SparkSession, path: str, delimiter: str, types:
     return text.select(*[col(n) if kind[n] == "string" else F.nullif(col(n), F.lit("")).cast(kind[n]).alias(n) for n in names])
 
 
+def read_delimited_group(spark: SparkSession, paths: Sequence[str], delimiter: str = ",",
+                         schema: T.StructType | str | None = None, multi_line: bool = True) -> list[DataFrame]:
+    """Read several delimited sources with the column types of the first.
+
+    Types are inferred on that one only, unless ``schema`` is given, so a table
+    and its later snapshots can't end up with different types.
+    """
+    first = read_delimited(spark, paths[0], delimiter, schema, multi_line)
+    return [first, *[read_delimited(spark, p, delimiter, schema or delimited_schema(first), multi_line) for p in paths[1:]]]
+
+
 def delimited_schema(df: DataFrame) -> T.StructType:
     """The inferred schema of a delimited read, for reuse on sibling files."""
     return df.schema
