@@ -44,12 +44,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether decoding gives its text again."""
-    model = vocabulary("piece_bpe_32k.model")
-    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest"))
-    encoded = pieces.encode_pieces(docs, model, keep_text=False)
-    return pieces.decode_pieces(encoded, model).select(
-        "doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids",
-        (F.xxhash64("decoded") == F.col("digest")).alias("decodes"))
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return pieces.encode_pieces(docs, vocabulary("piece_bpe_32k.model"), keep_text=False).select(
+        "doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", "decodes")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ text.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabmodel.llm.rows import row_schema
 from tabmodel.llm.word_hashes import count_per_row, text_bytes
 
 WINDOW = 256
@@ -25,7 +25,6 @@ WIDTHS = (2, 3, 4)
 BATCH = 64         # windows scored at a time
 _ASCII_LETTER = np.zeros(256, bool)
 _ASCII_LETTER[[*range(65, 91), *range(97, 123)]] = True
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -134,7 +133,7 @@ def _score(column: pa.Array, network: ByteNetwork) -> tuple[list, np.ndarray]:
     lengths = np.diff(offsets)
     has_letter = count_per_row(_ASCII_LETTER[data], offsets) > 0
     for i in np.flatnonzero(~has_letter & (lengths > 0)).tolist():
-        has_letter[i] = bool(_LETTER.search(column[i].as_py() or ""))
+        has_letter[i] = any(map(str.isalpha, column[i].as_py() or ""))
     per_text = np.where(has_letter, -(-lengths // WINDOW), 0)
     owner = np.repeat(np.arange(len(column)), per_text)
     nth = np.arange(len(owner)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
@@ -168,8 +167,7 @@ def identify_language(docs: DataFrame, network: ByteNetwork, text_column: str =
     if not network.languages:
         return docs.select(*[F.col(f"`{c}`") for c in kept], F.lit("und").alias("language"), F.lit(0.0).alias("language_score"))
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col(f"`{text_column}`").alias("text"))
-    schema = f"row {packed.schema['row'].dataType.simpleString()}, language string, language_score double"
-    scored = packed.mapInArrow(partial(_predict, network=network), schema)
+    scored = packed.mapInArrow(partial(_predict, network=network), row_schema(packed, "language string, language_score double"))
     return scored.select("row.*", "language", "language_score")
 
 

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tabmodel.llm.boosting import BoostedTrees, fit_trees
-from tabmodel.llm.spans import Span, in_order, scan_texts
+from tabmodel.llm.spans import Occupied, Span, in_order, scan_texts
 
 KINDS = ("email", "ip", "card", "phone")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
@@ -109,14 +109,13 @@ def find_personal_data(text: str, model: BoostedTrees) -> list[Span]:
     A proposal gives way to any strict match it overlaps and to better ones.
     """
     spans = strict_spans(text)
-    strict = [(s.start, s.end) for s in spans]
-    free = [c for c in proposals(text) if not any(a < c[2] and c[1] < z for a, z in strict)]
+    taken = Occupied((s.start, s.end) for s in spans)
+    free = [c for c in proposals(text) if not taken.overlaps(c[1], c[2])]
     if free:
         scores = model.scores(np.array([features(text, *c) for c in free]))
-        taken = []
         for score, (kind, start, end) in sorted(zip(scores, free), key=lambda x: (-x[0], x[1])):
-            if score >= model.threshold and not any(a < end and start < z for a, z in taken):
-                taken.append((start, end))
+            if score >= model.threshold and not taken.overlaps(start, end):
+                taken.add(start, end)
                 spans.append(Span(kind, start, end, False))
     return in_order(spans, KINDS)
 

@@ -106,7 +106,8 @@ def _graph(batches, blocks: int):
 
 def _frequent(block: pa.Table, min_count: int) -> pa.Table:
     """Runs of one block whose weights add up to ``min_count`` or more."""
-    packed = np.sort(np.frombuffer(b"".join(block.column("packed").to_pylist()), np.uint64))
+    packed = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in block.column("packed")])
+    packed.sort()
     runs = packed & RUN
     first = np.flatnonzero(np.r_[True, runs[1:] != runs[:-1]])
     total = np.add.reduceat(packed & ~RUN, first)
@@ -117,19 +118,19 @@ def _counted(batches, bits):
     """Texts and counts of the runs that the filter lets through, and all words of each language."""
     bits = bits.value
     kinds = [pa.string(), pa.string(), pa.int32(), pa.int64()]
+    pack = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=["lang", "phrase", "words", "n"])
     for batch in batches:
         for a, z in row_slices(batch.column(1), SLICE):
             runs, room, data, starts, ends, languages, language = _runs(batch.column(0).slice(a, z - a), batch.column(1).slice(a, z - a))
-            out = [(x, None, 0, n) for x, n in zip(languages, np.bincount(language, minlength=len(languages)).tolist())]
+            yield pack([(x, None, 0, n) for x, n in zip(languages, np.bincount(language, minlength=len(languages)).tolist())])
             for k in range(1, LONGEST + 1):
                 at = np.flatnonzero(room >= k)
                 at = at[look_up(bits, runs[k - 1][at] & RUN)]
                 chosen, counts = _fold(runs[k - 1][at], np.ones(len(at), np.int64))
                 at = at[chosen]
-                for i, s, e, n in zip(language[at].tolist(), starts[at].tolist(), ends[at + k - 1].tolist(), counts.tolist()):
-                    out.append((languages[i], b" ".join(data[s:e + 1].tobytes().lower().split()), k, n))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)],
-                                             names=["lang", "phrase", "words", "n"])
+                if len(at):
+                    yield pack([(languages[i], b" ".join(data[s:e + 1].tobytes().lower().split()), k, n) for i, s, e, n in zip(
+                        language[at].tolist(), starts[at].tolist(), ends[at + k - 1].tolist(), counts.tolist())])
 
 
 def count_phrases(docs: DataFrame, min_count: int = 30, lang_column: str = "lang", text_column: str = "text") -> DataFrame:
@@ -144,7 +145,7 @@ def count_phrases(docs: DataFrame, min_count: int = 30, lang_column: str = "lang
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(f"`{lang_column}`"), F.lit("und")).alias("lang"), F.col(f"`{text_column}`").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    least = max(size // BLOCK, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    least = max(size // BLOCK, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     packed = texts.mapInArrow(partial(_graph, blocks=1 << least.bit_length()), "block int, packed binary")
 
     def frequent_runs(block: pa.Table) -> pa.Table:

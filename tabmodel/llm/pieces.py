@@ -24,10 +24,13 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabmodel.llm.rows import row_schema
+from tabmodel.llm.word_hashes import row_slices
 from tabmodel.session import materialize
 
 CHUNK = 1 << 15
-CACHE = 700_000
+CACHE = 500_000     # words whose ids a worker remembers
+SLICE = 2 << 20     # bytes of text encoded at a time
 SPACE = "▁"
 _WORD = re.compile(r" *[^ ]+| +")
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
@@ -136,13 +139,13 @@ class Pieces:
         return head[:, None] + middle + tail[None, :]
 
     def decode(self, ids: pa.ListArray) -> list[str]:
-        """The texts that were encoded, without the space put before them."""
+        """The texts that were encoded, with the space put before them."""
         offsets = ids.offsets.to_numpy()
         taken = pa.array(self.bytes_of, pa.large_binary()).take(ids.values[offsets[0]:offsets[-1]])
         _, ends, data = taken.buffers()
         at = np.frombuffer(ends, np.int64)[offsets - offsets[0]].tolist()
         data = memoryview(data or b"")
-        return [str(data[a:z], "utf-8", "replace")[1:] for a, z in zip(at, at[1:])]
+        return [str(data[a:z], "utf-8", "replace") for a, z in zip(at, at[1:])]
 
 
 class _WordCache(dict):
@@ -173,14 +176,18 @@ def load_pieces(model_file: str) -> Pieces:
 def _encode_short(batches, model_file: str):
     pieces = load_pieces(model_file)
     for batch in batches:
-        ids = [pieces.encode(" " + t) if t else np.zeros(0, np.int32) for t in batch.column(1).to_pylist()]
-        yield _with_ids(batch.column(0), ids)
+        for a, z in row_slices(batch.column(1), SLICE):
+            texts = [" " + t if t else "" for t in batch.column(1).slice(a, z - a).to_pylist()]
+            yield _with_ids(batch.column(0).slice(a, z - a), texts, pieces)
 
 
-def _with_ids(rows: pa.Array, ids: list[np.ndarray]) -> pa.RecordBatch:
+def _with_ids(rows: pa.Array, texts: list[str], pieces: Pieces) -> pa.RecordBatch:
+    """Rows with the ids of their texts, and whether these ids decode to the text."""
+    ids = [pieces.encode(t) for t in texts]
     offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-    values = pa.array(np.concatenate([np.zeros(0, np.int32), *ids]))
-    return pa.RecordBatch.from_arrays([rows, pa.ListArray.from_arrays(pa.array(offsets), values)], names=["row", "ids"])
+    ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+    decodes = pa.array([d == t for d, t in zip(pieces.decode(ids), texts)], pa.bool_())
+    return pa.RecordBatch.from_arrays([rows, ids, decodes], names=["row", "ids", "decodes"])
 
 
 def _transfer_chunks(batches, model_file: str):
@@ -213,25 +220,25 @@ def _trace_chunks(batches, model_file: str):
     pieces = load_pieces(model_file)
     for batch in batches:
         get = lambda c: batch.column(c).to_pylist()
-        ids = [pieces.encode(t[i:n + o]) for t, n, i, o in zip(get("chunk"), get("own"), get("reach_in"), get("reach_out"))]
-        out = _with_ids(batch.column("doc"), ids)
-        yield pa.RecordBatch.from_arrays([out.column(0), batch.column("nth"), out.column(1)], names=["doc", "nth", "ids"])
+        texts = [t[i:n + o] for t, n, i, o in zip(get("chunk"), get("own"), get("reach_in"), get("reach_out"))]
+        out = _with_ids(batch.column("doc"), texts, pieces)
+        yield pa.RecordBatch.from_arrays([out.column(0), batch.column("nth"), *out.columns[1:]], names=["doc", "nth", "ids", "decodes"])
 
 
 def encode_pieces(docs: DataFrame, model_file: str, text_column: str = "text", chunk: int = CHUNK,
                   keep_text: bool = True) -> DataFrame:
-    """Add ``piece_ids``, the ids of each text's best segmentation.
+    """Add ``piece_ids``, the ids of each text's best segmentation, and ``decodes``.
 
-    As usual for SentencePiece, a space is put before the text.  A null or
-    empty text has no ids.  An input column ``piece_ids`` is replaced, and the
-    text column is left out unless ``keep_text``, which saves moving it.  The
-    model file must be readable under the same path on every executor.
+    ``decodes`` tells whether decoding the ids gave the text again.  As usual
+    for SentencePiece, a space is put before the text.  A null or empty text
+    has no ids.  Input columns of these names are replaced, and the text column
+    is left out unless ``keep_text``, which saves moving it.  The model file
+    must be readable under the same path on every executor.
     """
-    kept = [c for c in docs.columns if c != "piece_ids" and (keep_text or c != text_column)]
+    kept = [c for c in docs.columns if c not in ("piece_ids", "decodes") and (keep_text or c != text_column)]
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col(f"`{text_column}`").alias("text"))
-    row_type = rows.schema["row"].dataType.simpleString()
     is_long = F.coalesce(F.length("text"), F.lit(0)) > chunk
-    short = rows.where(~is_long).mapInArrow(partial(_encode_short, model_file=model_file), f"row {row_type}, ids array<int>")
+    short = rows.where(~is_long).mapInArrow(partial(_encode_short, model_file=model_file), row_schema(rows, "ids array<int>, decodes boolean"))
 
     long = rows.where(is_long).withColumn("doc", F.xxhash64("text"))
     ahead = load_pieces(model_file).longest
@@ -245,16 +252,16 @@ def encode_pieces(docs: DataFrame, model_file: str, text_column: str = "text", c
     matrices = chunks.mapInArrow(partial(_transfer_chunks, model_file=model_file), "doc long, nth int, matrix binary")
     settled = matrices.groupBy("doc").applyInArrow(_settle_boundaries, "doc long, nth int, reach_in int, reach_out int")
     traced = chunks.join(settled, ["doc", "nth"]).mapInArrow(
-        partial(_trace_chunks, model_file=model_file), "doc long, nth int, ids array<int>")
+        partial(_trace_chunks, model_file=model_file), "doc long, nth int, ids array<int>, decodes boolean")
     joined = traced.groupBy("doc").agg(F.flatten(F.transform(
-        F.array_sort(F.collect_list(F.struct("nth", "ids"))), lambda x: x["ids"])).alias("ids"))
-    return short.union(long.join(joined, "doc").select("row", "ids")).select("row.*", F.col("ids").alias("piece_ids"))
+        F.array_sort(F.collect_list(F.struct("nth", "ids"))), lambda x: x["ids"])).alias("ids"), F.bool_and("decodes").alias("decodes"))
+    return short.union(long.join(joined, "doc").select("row", "ids", "decodes")).select("row.*", F.col("ids").alias("piece_ids"), "decodes")
 
 
 def _decode(batches, model_file: str):
     pieces = load_pieces(model_file)
     for batch in batches:
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(pieces.decode(batch.column(1)), pa.string())],
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([t[1:] for t in pieces.decode(batch.column(1))], pa.string())],
                                          names=["row", "decoded"])
 
 
@@ -262,5 +269,4 @@ def decode_pieces(encoded: DataFrame, model_file: str, ids_column: str = "piece_
     """Add ``decoded``, the text behind the ids; null or no ids give an empty text."""
     kept = [c for c in encoded.columns if c != "decoded"]
     rows = encoded.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col(f"`{ids_column}`").alias("ids"))
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, decoded string"
-    return rows.mapInArrow(partial(_decode, model_file=model_file), schema).select("row.*", "decoded")
+    return rows.mapInArrow(partial(_decode, model_file=model_file), row_schema(rows, "decoded string")).select("row.*", "decoded")

@@ -81,15 +81,21 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", host_column: str =
 
 
 def beta_prior(hosts: DataFrame) -> tuple[float, float]:
-    """Beta distribution with the mean and variance of the hosts' failure rates.
+    """Beta distribution of the true failure rates behind the hosts' counts.
 
-    Where the rates don't vary, or vary more than a beta distribution can, the
-    prior weighs as much as two documents.
+    Observed rates of small hosts vary by chance alone.  That part of the
+    variance is taken off, and hosts count by their number of documents.  What
+    is left is the correlation between documents of a host, 1 / (weight + 1).
+    The prior weighs as much as two documents at least and as all at most.
     """
-    rate = F.col("failures") / F.col("n")
-    mean, spread = hosts.agg(F.avg(rate), F.var_pop(rate)).first()
-    if mean is None:
+    n, failures = F.col("n").cast("double"), F.col("failures").cast("double")
+    count, total, failed, squares, spread = hosts.agg(
+        F.count("*"), F.sum(n), F.sum(failures), F.sum(n * n), F.sum(failures * failures / n)).first()
+    if not count:
         return 1.0, 1.0
-    weight = mean * (1 - mean) / spread - 1 if spread else 0.0
-    weight = max(weight, 2.0)
+    mean = failed / total
+    by_chance, room = count - 1, total - squares / total - (count - 1)
+    excess = (spread - mean * mean * total) / (mean * (1 - mean)) - by_chance if 0 < mean < 1 else 0.0
+    weight = room / excess - 1 if excess > 0 and room > 0 else total
+    weight = min(max(weight, 2.0), max(total, 2.0))
     return mean * weight, (1 - mean) * weight

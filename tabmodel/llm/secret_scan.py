@@ -14,7 +14,7 @@ from functools import lru_cache, partial
 import tiktoken
 from pyspark.sql import DataFrame
 
-from tabmodel.llm.spans import Span, in_order, scan_texts
+from tabmodel.llm.spans import Occupied, Span, in_order, scan_texts
 
 KINDS = ("assign", "access", "hex", "random")
 NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
@@ -56,10 +56,10 @@ def find_secrets(text: str, rank_file: str, max_chars_per_token: float = 2.0) ->
         spans += [Span("assign", *m.span(), True) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
     spans += [Span("access", *m.span(), True) for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
     spans += [Span("hex", *m.span(), True) for m in _HEX.finditer(text)]
-    taken = list(spans)
+    taken = Occupied((s.start, s.end) for s in spans)
     for m in _LONG.finditer(text):
         for found in [m] if _is_random(m[0], rank_file, max_chars_per_token) else _PART.finditer(text, *m.span()):
-            if (found is m or _is_random(found[0], rank_file, max_chars_per_token)) and not any(s.start < found.end() and found.start() < s.end for s in taken):
+            if (found is m or _is_random(found[0], rank_file, max_chars_per_token)) and not taken.overlaps(*found.span()):
                 spans.append(Span("random", *found.span(), False))
     return in_order(spans, KINDS)
 

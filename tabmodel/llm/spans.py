@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from functools import partial
 from typing import NamedTuple
 
@@ -9,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabmodel.llm.rows import row_schema
+
 SPAN_TYPE = "array<struct<kind: string, start: int, end: int, base: boolean>>"
 _ARROW = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("base", pa.bool_())]))
 
@@ -22,6 +25,28 @@ class Span(NamedTuple):
     base: bool
 
 
+class Occupied:
+    """Stretches of a text that are taken, for a quick test whether another one overlaps them."""
+
+    def __init__(self, stretches=()):
+        self.starts, self.ends = [], []
+        for a, z in sorted(stretches):
+            if self.ends and a < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], z)
+            else:
+                self.starts.append(a)
+                self.ends.append(z)
+
+    def overlaps(self, start: int, end: int) -> bool:
+        return bisect_right(self.ends, start) < bisect_left(self.starts, end)
+
+    def add(self, start: int, end: int) -> None:
+        """Take a stretch that overlaps none of the others."""
+        at = bisect_left(self.starts, start)
+        self.starts.insert(at, start)
+        self.ends.insert(at, end)
+
+
 def _scan(batches, find):
     for batch in batches:
         found = [[s._asdict() for s in find(t)] if t else [] for t in batch.column(1).to_pylist()]
@@ -35,8 +60,7 @@ def scan_texts(docs: DataFrame, find, text_column: str = "text") -> DataFrame:
     """
     kept = [c for c in docs.columns if c != "spans"]
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col(f"`{text_column}`").alias("text"))
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, spans {SPAN_TYPE}"
-    return rows.mapInArrow(partial(_scan, find=find), schema).select("row.*", "spans")
+    return rows.mapInArrow(partial(_scan, find=find), row_schema(rows, f"spans {SPAN_TYPE}")).select("row.*", "spans")
 
 
 def in_order(spans: list[Span], kinds: tuple[str, ...]) -> list[Span]:

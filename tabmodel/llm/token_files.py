@@ -10,6 +10,7 @@ storage that Spark can reach will do and unfinished writes never show.
 
 from __future__ import annotations
 
+import os
 import zlib
 from functools import lru_cache, partial
 
@@ -20,8 +21,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tabmodel.llm.word_hashes import row_slices
+
 BLOCK = 1 << 20      # ids after which a block is closed
 CACHE = 1_000_000      # words whose ids a worker remembers
+GROUP = 200         # words encoded in one call
+SLICE = 4 << 20     # bytes of text split into words at a time
 SAMPLE = 256         # ones between two remembered places of the high bits
 _BLOCKS = "shard int, block int, n_ids long, wide boolean, doc_ids array<long>, ids binary, low binary, high binary"
 
@@ -73,10 +78,28 @@ class _WordIds(dict):
     """
 
     def __init__(self, tokenizer_file: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        names = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(names.values()) + 1, bool)
+        self.ends_word[[i for name, i in names.items() if name.endswith("</w>")]] = True
         self.wide = self.tokenizer.get_vocab_size() > 1 << 16
         self.kind = np.uint32 if self.wide else np.uint16
 
+    def learn(self, words: set[bytes]) -> None:
+        """Encode new words that are all letters many at a time, which takes half as long as one by one."""
+        bare = {w.lower().rstrip(b".,") for w in words if w not in self}
+        new = [t for w in bare if w not in self and len(w) <= 64 and (t := w.decode()).isalpha()]
+        if len(self) + len(new) > CACHE:
+            self.clear()
+        groups = [new[i:i + GROUP] for i in range(0, len(new), GROUP)]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(found.ids, self.kind)
+            cuts = (np.flatnonzero(self.ends_word[ids]) + 1) * ids.itemsize
+            if len(cuts) == len(group):
+                ids = ids.tobytes()
+                self.update((w.encode(), ids[a:z]) for w, a, z in zip(group, [0, *cuts.tolist()], cuts.tolist()))
+
     def __missing__(self, word: bytes) -> bytes:
         small = word.lower()
         if small != word and b"<|" not in word:
@@ -107,17 +130,23 @@ def _pack(batches, tokenizer_file: str, end_id: int):
         kinds = [pa.int32(), pa.int32(), pa.int64(), pa.bool_(), pa.list_(pa.int64()), *[pa.binary()] * 3]
         return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row.values(), kinds)], names=list(row))
 
-    for batch in batches:
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            ids = b"".join([*map(words.__getitem__, (text.as_py() or "").encode().split()), end])
-            docs.append(doc)
-            parts.append(ids)
-            size += len(ids) // np.dtype(words.kind).itemsize
-            ends.append(size)
-            if size >= BLOCK:
-                yield close()
-                block += 1
-                docs, parts, ends, size = [], [], [], 0
+    def documents():
+        for batch in batches:
+            for a, z in row_slices(batch.column(1), SLICE):
+                texts = [(t or "").encode().split() for t in batch.column(1).slice(a, z - a).to_pylist()]
+                words.learn(set().union(*texts))
+                yield from zip(batch.column(0).slice(a, z - a).to_pylist(), texts)
+
+    for doc, text in documents():
+        ids = b"".join([*map(words.__getitem__, text), end])
+        docs.append(doc)
+        parts.append(ids)
+        size += len(ids) // np.dtype(words.kind).itemsize
+        ends.append(size)
+        if size >= BLOCK:
+            yield close()
+            block += 1
+            docs, parts, ends, size = [], [], [], 0
     if docs:
         yield close()
 
