@@ -22,10 +22,11 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, functions as F
 
 from tabmodel.functions.columns import col
-from tabmodel.functions.hashing import split_bucket
+from tabmodel.operators.dense_training import train_weights
 
 FEATURES = "features"
 LABEL = "label"
@@ -131,7 +132,7 @@ def log_loss(model: PipelineModel, df: DataFrame, target: str = "target") -> flo
 
 @dataclass
 class DenseNetworkFit:
-    """The dense network with the best holdout loss and the loss per round."""
+    """The dense network with the best holdout loss and the loss per epoch."""
 
     model: PipelineModel
     history: list[float] = field(default_factory=list)
@@ -141,49 +142,22 @@ class DenseNetworkFit:
 def train_dense_network(train: DataFrame, features: Sequence[str], seed: int = 12345,
                         target: str = "target", key_col: str = "obs_id",
                         holdout_fraction: float = 0.2, max_rounds: int = 20,
-                        patience: int = 3, iterations_per_round: int = 5) -> DenseNetworkFit:
+                        patience: int = 3) -> DenseNetworkFit:
     """Fit a 64-20-10 network with early stopping on held-out train rows.
 
-    A seeded hash of the key holds out ``holdout_fraction`` of the train
-    rows.  Each round continues from the previous weights for a few solver
-    iterations and measures the holdout log-loss; training stops after
-    ``patience`` rounds without improvement or after ``max_rounds``, and the
-    weights with the lowest holdout loss are kept.  MLlib's perceptron uses
-    sigmoid hidden units and L-BFGS, so this follows the layer widths and the
-    stopping rule of the usual ReLU/Adam recipe, not its numbers.
+    A seeded hash of the key holds out ``holdout_fraction`` of the train rows.
+    Training runs for ``max_rounds`` epochs at most and stops after
+    ``patience`` epochs without a lower holdout loss; the weights with the
+    lowest one are kept.  They are returned as an MLlib perceptron, which has
+    sigmoid hidden units.
     """
-    n = len(features)
+    trained = train_weights(train, features, DENSE_HIDDEN, seed, target, key_col, holdout_fraction, max_rounds, patience)
     asm = assembler(features)
-    cut = int(round(holdout_fraction * 10_000))
-    tagged = train.withColumn("__hold", split_bucket(key_col, seed + 1) < F.lit(cut))
-    data = asm.transform(with_label(tagged, target))
-    fit_part = data.where(~F.col("__hold")).select(FEATURES, LABEL).persist()
-    hold = data.where(F.col("__hold")).select(FEATURES, LABEL, col(target)).persist()
-    layers = [n, *DENSE_HIDDEN, 2]
-    weights = None
-    best, best_model, best_round, bad = math.inf, None, 0, 0
-    history = []
-    try:
-        for rnd in range(max_rounds):
-            mlp = MultilayerPerceptronClassifier(layers=layers, maxIter=iterations_per_round,
-                                                 blockSize=512, seed=seed, featuresCol=FEATURES,
-                                                 labelCol=LABEL)
-            if weights is not None:
-                mlp.setInitialWeights(weights)
-            fitted = mlp.fit(fit_part)
-            weights = fitted.weights
-            loss = log_loss(PipelineModel(stages=[fitted]), hold, target)
-            history.append(loss)
-            if loss < best:
-                best, best_model, best_round, bad = loss, fitted, rnd, 0
-            else:
-                bad += 1
-                if bad >= patience:
-                    break
-    finally:
-        fit_part.unpersist()
-        hold.unpersist()
-    return DenseNetworkFit(PipelineModel(stages=[asm, best_model]), history, best_round)
+    # No iteration: the estimator only turns the weights into a model.
+    shell = MultilayerPerceptronClassifier(layers=[len(features), *DENSE_HIDDEN, 2], maxIter=0, seed=seed, featuresCol=FEATURES, labelCol=LABEL,
+                                           initialWeights=Vectors.dense(trained.weights))
+    some = asm.transform(with_label(train, target)).select(FEATURES, LABEL).limit(1)
+    return DenseNetworkFit(PipelineModel(stages=[asm, shell.fit(some)]), trained.history, trained.best_epoch)
 
 
 def model_features(model: PipelineModel) -> list[str]:
