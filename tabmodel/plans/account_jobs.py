@@ -22,6 +22,7 @@ from tabmodel.config import BuildConfig
 from tabmodel.functions.columns import col
 from tabmodel.operators import columns as colsel
 from tabmodel.operators import metrics, models, profile, selection
+from tabmodel.operators.drift import population_stability
 from tabmodel.operators.prepare import (
     assemble_features as pack_features,
     assign_split,
@@ -158,6 +159,16 @@ def apply_preprocessing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("obs_id", *learned.features)
 
 
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stability index of every feature since training, for each dataset and for the table to score."""
+    prepared = _prepared(spark, tables_dir)
+    learned = prepared.preparation
+    new = learned.unscaled_model().transform(_table(spark, tables_dir, "score_accounts"))
+    rows = prepared.rows.select("dataset", *learned.features).unionByName(
+        new.select(F.lit("score").alias("dataset"), *learned.features))
+    return population_stability(rows, learned.features, learned.char_vars)
+
+
 def scoring_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The saved manifest, reloaded in a fresh session as one row."""
     root, _ = default_build(spark, tables_dir)

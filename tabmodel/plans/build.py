@@ -30,7 +30,7 @@ from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tabmodel.config import BuildConfig
 from tabmodel.functions.columns import col, resolve_name
@@ -190,10 +190,7 @@ def prepare(spark: SparkSession, inputs: BuildInputs, config: BuildConfig,
         encoder = encoder_from_dictionary(dictionary, char_vars, f"{home}/dictionary", spread_by=kept)
     prep = Preparation(char_vars, num_vars, kept, float(config.fill_value), encoder)
     key, target = config.key_col, config.target
-    # Labels are checked in passing, while the rows are prepared and written.
-    labels = Observation()
-    checked = rows.observe(labels, *bad_labels(bound, config)) if check else rows
-    prepared = prep.unscaled_model().transform(checked).select(
+    prepared = prep.unscaled_model().transform(rows).select(
         col(key), col(DATASET), col(target), *[col(c) for c in kept])
     with timed("prepared rows"):
         if root is not None:
@@ -201,9 +198,7 @@ def prepare(spark: SparkSession, inputs: BuildInputs, config: BuildConfig,
         else:
             prepared = materialize(prepared)
     if check:
-        found = {source: n for source, n in labels.get.items() if n}
-        if found:
-            raise ValueError(f"targets other than 0 and 1 per input: {found}")
+        check_labels(prepared, config)
     train = prepared.where(col(DATASET) == F.lit("train"))
     with timed("deviations"):
         prep.deviations = fit_deviations(train, kept)
@@ -341,11 +336,16 @@ def check_columns(bound: BoundDatasets, config: BuildConfig) -> None:
         raise ValueError(f"inputs lack development columns: {missing}")
 
 
-def bad_labels(bound: BoundDatasets, config: BuildConfig) -> list[Column]:
-    """Per input, the number of its labels other than 0, 1 and null."""
-    y = col(config.target)
-    bad = y.isNotNull() & ~F.coalesce(y.try_cast("double").isin(0.0, 1.0), F.lit(False))
-    return [F.count_if(bad & (col(SOURCE) == F.lit(label))).alias(label) for label in bound.columns]
+def check_labels(prepared: DataFrame, config: BuildConfig) -> None:
+    """Stop a build with labels other than 0, 1 and null.
+
+    They are counted in the stored rows, of which only two columns are read, not in the inputs.
+    """
+    good = F.coalesce(col(config.target).try_cast("double").isin(0.0, 1.0), F.lit(False))
+    source = F.when(col(DATASET).isin("train", "valid", "test"), "dev").otherwise(col(DATASET))
+    bad = {r[0]: r[1] for r in prepared.where(~good).groupBy(source).count().collect()}
+    if bad:
+        raise ValueError(f"targets other than 0 and 1 per input: {bad}")
 
 
 # ---------------------------------------------------------------- the build

@@ -109,3 +109,18 @@ def test_build_stops_on_impossible_labels(spark, tmp_path):
         assert "'dev': 133" in str(error)
     else:
         raise AssertionError("labels of 2 were accepted")
+
+
+def test_build_reads_its_inputs_three_times_at_most(spark, sf0001, tmp_path):
+    # Rows read are counted where every scan ends, by a column that counts its own evaluations.
+    seen = spark.sparkContext.accumulator(0)
+    source = spark.read.parquet(f"{sf0001}/dev_accounts.parquet").select("obs_id", "market", "plan_tier", "tenure_months", "monthly_charge", "target")
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    counted = source.mapInArrow(count, source.schema)
+    B.build_models(spark, B.BuildInputs(counted), BuildConfig(id_cols=("obs_id",), models=("logistic",)), str(tmp_path))
+    assert 0 < seen.value <= 3 * 3 * source.count()  # development rows stand in for both out-of-time inputs
