@@ -85,19 +85,24 @@ def _weighted_runs(runs, room):
         yield runs[k - 1][at], weight
 
 
-def _graph(batches, blocks: int):
-    """Weights of one slice of text after another, packed and dealt to blocks by hash."""
+def _packed(langs: pa.Array, texts: pa.Array) -> np.ndarray:
+    """Weights of one slice of text, each in the last bits of its run's hash, in ascending order."""
+    runs, room, *_ = _runs(langs, texts)
+    keys, weights = (np.concatenate(x) for x in zip(*_weighted_runs(runs, room)))
     most = (1 << COUNT_BITS) - 1
+    if weights.max(initial=0) > most:  # in several parts
+        parts = -(-weights // most)
+        keys, left = np.repeat(keys, parts), np.repeat(weights, parts)
+        nth = np.arange(len(keys)) - np.repeat(np.cumsum(parts) - parts, parts)
+        weights = np.minimum(left - nth * most, most)
+    return np.sort(keys & RUN | weights.astype(np.uint64))
+
+
+def _graph(batches, blocks: int):
+    """Packed weights of one slice of text after another, dealt to blocks by hash."""
     for batch in batches:
         for a, z in row_slices(batch.column(1), SLICE):
-            runs, room, *_ = _runs(batch.column(0).slice(a, z - a), batch.column(1).slice(a, z - a))
-            keys, weights = (np.concatenate(x) for x in zip(*_weighted_runs(runs, room)))
-            if weights.max(initial=0) > most:  # in several parts
-                parts = -(-weights // most)
-                keys, left = np.repeat(keys, parts), np.repeat(weights, parts)
-                nth = np.arange(len(keys)) - np.repeat(np.cumsum(parts) - parts, parts)
-                weights = np.minimum(left - nth * most, most)
-            packed = np.sort(keys & RUN | weights.astype(np.uint64))
+            packed = _packed(batch.column(0).slice(a, z - a), batch.column(1).slice(a, z - a))
             cuts = np.r_[np.searchsorted(packed, np.arange(blocks, dtype=np.uint64) * np.uint64(2**64 // blocks)), len(packed)].tolist()
             used = [b for b in range(blocks) if cuts[b] < cuts[b + 1]]
             yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(
