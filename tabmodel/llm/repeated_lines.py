@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabmodel.llm.rows import lower_ascii, packed, unpacked
 
 BLANKS = " \t\n\x0b\x0c\r"
+PARTS = 64  # a line that very many documents hold is dealt to so many tasks
 
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -31,10 +32,14 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     keyed = lines.select("doc", "at", lower_ascii(F.btrim("line", F.lit(BLANKS))).alias("key"))
     # Two hashes with different seeds stand for the line: 128 bits.
     hashed = keyed.where(F.length("key") >= max(1, min_chars)).select(
-        "doc", "at", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), F.col("key")).alias("h2"))
-    in_doc = hashed.groupBy("h1", "h2", "doc").agg(F.collect_list("at").alias("places"))
-    common = in_doc.groupBy("h1", "h2").agg(F.count("*").alias("documents")).where(F.col("documents") >= min_documents)
-    dropped = (in_doc.join(common, ["h1", "h2"]).groupBy("doc")
+        "doc", "at", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), F.col("key")).alias("h2"),
+        F.pmod("doc", F.lit(PARTS)).cast("int").alias("part"))
+    # One shuffle serves the grouping and the join below.
+    in_doc = hashed.repartition("h1", "h2", "part").groupBy("h1", "h2", "part", "doc").agg(F.collect_list("at").alias("places"))
+    common = (in_doc.groupBy("h1", "h2").agg(F.count("*").alias("documents"), F.expr("bit_or(shiftleft(1L, part))").alias("parts"))
+              .where(F.col("documents") >= min_documents)
+              .select("h1", "h2", F.explode(F.filter(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda p: F.getbit("parts", p) == 1)).alias("part")))
+    dropped = (in_doc.join(common, ["h1", "h2", "part"]).groupBy("doc")
                .agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places")))
 
     old = F.split("text", "\n", -1)
