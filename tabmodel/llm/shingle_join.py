@@ -33,7 +33,9 @@ from tabmodel.llm.word_hashes import shingle_sets
 from tabmodel.session import materialize
 
 BUFFER = 1 << 21    # shingles that a task holds before it sends them on
-TILE = 512          # sets on one side of a tile
+BLOCK_BYTES = 1 << 23   # text whose shingles make up one column block
+TILE = 512          # sets on one side of a tile, about
+TILE_SHINGLES = 1 << 20     # and their shingles, fewer long sets then
 COLUMNS = 2048      # shingles multiplied at a time
 BROADCAST_IDS = 1_000_000
 
@@ -46,6 +48,18 @@ def _array(data, kind) -> np.ndarray:
     return np.frombuffer(data, kind) if data else np.zeros(0, kind)
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts of documents without the zeros: the steps from one document to the next, then their counts."""
+    at = np.flatnonzero(counts)
+    return np.concatenate([np.diff(at, prepend=0), counts[at]]).astype(np.uint32).tobytes()
+
+
+def _unpacked(data) -> tuple[np.ndarray, np.ndarray]:
+    """Documents with a count, and the counts."""
+    steps, counts = np.split(_array(data, np.uint32), 2)
+    return np.cumsum(steps, dtype=np.int64), counts
+
+
 def _table(rows: list[dict], names: list[str], kinds: list) -> pa.Table:
     return pa.table({n: pa.array([r.get(n) for r in rows], k) for n, k in zip(names, kinds)})
 
@@ -71,13 +85,13 @@ def _column_blocks(batches, width: int, bits: int):
         at_known = np.r_[np.searchsorted(known, cuts), len(known)]
         at_once = np.r_[np.searchsorted(every[once], cuts), len(once)]
         short = lambda h: ((h >> np.uint64(32 - bits)) & np.uint64(2**32 - 1)).astype(np.uint32).tobytes()
-        rows = [{"block": (base + count) % (1 << bits), "runs": here.astype(np.uint32).tobytes(),
+        rows = [{"block": (base + count) % (1 << bits), "runs": _packed(here),
                  "ids": np.array([i or 0 for i in ids], np.int64).tobytes(),
                  "named": np.array([i is not None for i in ids], bool).tobytes(), "sizes": sizes.tobytes()}]
-        for b in range(1 << bits):
+        for b in np.flatnonzero(np.diff(at_known) + np.diff(at_once)).tolist():
             own = np.sort(once[at_once[b]:at_once[b + 1]])  # by document again
             rows.append({"block": b, "keys": short(every[own]), "known": short(known[at_known[b]:at_known[b + 1]]),
-                         "runs": np.bincount(owner[own], minlength=len(sets)).astype(np.uint32).tobytes()})
+                         "runs": _packed(np.bincount(owner[own], minlength=len(sets)))})
         return _table([r | {"buffer": base + count} for r in rows], names, kinds).to_batches()
 
     ids, sets, held = [], [], 0
@@ -109,17 +123,20 @@ def _count_shared(table: pa.Table) -> pa.Table:
         if r["ids"] is not None:
             out.append(r | {"counts": r["runs"]})
         elif len(keys):
-            runs = _array(r["runs"], np.uint32)
-            owner = np.repeat(np.arange(len(runs)), runs)[shared[at:at + len(keys)]]
-            out.append({"buffer": r["buffer"], "counts": np.bincount(owner, minlength=len(runs)).astype(np.uint32).tobytes()})
+            owner = np.repeat(*_unpacked(r["runs"]))[shared[at:at + len(keys)]]
+            if len(owner):
+                out.append({"buffer": r["buffer"], "counts": _packed(np.bincount(owner))})
         at += len(keys)
     return _table(out, ["buffer", "counts", "ids", "named", "sizes"], [pa.int64(), *[pa.binary()] * 4])
 
 
 def _add_up(table: pa.Table) -> pa.Table:
     """Sum the blocks' counts of one buffer of documents."""
-    total = sum(_array(c, np.uint32).astype(np.int64) for c in table.column("counts").to_pylist())
     head = next(r for r in table.to_pylist() if r["ids"] is not None)
+    total = np.zeros(len(head["sizes"]) // 8, np.int64)
+    for counts in table.column("counts").to_pylist():
+        owner, count = _unpacked(counts)
+        total[owner] += count
     return pa.table({"id": pa.array(_array(head["ids"], np.int64), mask=~_array(head["named"], bool)),
                      "n_shingles": _array(head["sizes"], np.int64), "n_shared": total})
 
@@ -137,7 +154,7 @@ def _key_blocks(batches, width: int, bits: int):
         rows = [{"block": (base + count) % (1 << bits), "from": -1, "keys": every.tobytes(), "ids": np.array(ids, np.int64).tobytes(),
                  "sizes": np.array([len(s) for s in sets], np.int64).tobytes()}]
         rows += [{"block": b, "from": b, "keys": distinct[cuts[b]:cuts[b + 1]].tobytes(), "counts": times[cuts[b]:cuts[b + 1]].astype(np.uint32).tobytes()}
-                 for b in range(1 << bits)]
+                 for b in np.flatnonzero(np.diff(cuts)).tolist()]
         return _table([r | {"buffer": base + count} for r in rows], names, kinds).to_batches()
 
     for batch in batches:
@@ -185,8 +202,8 @@ def _digested_sets(batches, width: int, with_keys: bool):
     for batch in batches:
         sets = [s.tobytes() for s in shingle_sets(batch.column(1), width)]
         digests = [hashlib.blake2b(s, digest_size=16).digest() for s in sets]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(digests, pa.binary()), pa.array(sets if with_keys else [None] * len(sets), pa.binary())],
-                                         names=["id", "digest", "keys"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(digests, pa.binary()), pa.array(sets if with_keys else [None] * len(sets), pa.binary()),
+                                          pa.array([len(s) // 8 for s in sets], pa.int64())], names=["id", "digest", "keys", "n"])
 
 
 def _multiply_tile(table: pa.Table, percent: int) -> pa.Table:
@@ -236,7 +253,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    bits = max(6, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
+    # Column blocks grow in number with the texts, not in size.
+    volume = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = max(6, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length(), (volume // BLOCK_BYTES).bit_length())
 
     sizes = materialize(
         docs.mapInArrow(partial(_column_blocks, width=width, bits=bits), _BLOCKS)
@@ -249,11 +268,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_semi").select("id", "text")
 
     def digested(some: DataFrame, with_keys: bool) -> DataFrame:
-        return some.mapInArrow(partial(_digested_sets, width=width, with_keys=with_keys), "id long, digest binary, keys binary")
+        return some.mapInArrow(partial(_digested_sets, width=width, with_keys=with_keys), "id long, digest binary, keys binary, n long")
 
     enough = f"id is not null and n_shingles > 0 and 100 * n_shared >= {percent} * n_shingles"
-    members = materialize(digested(chosen(sizes.where(enough).select("id")), False).select("id", "digest"))
-    classes = materialize(members.groupBy("digest").agg(F.min("id").alias("rep"), F.count("*").alias("copies")))
+    members = materialize(digested(chosen(sizes.where(enough).select("id")), False).select("id", "digest", "n"))
+    classes = materialize(members.groupBy("digest").agg(F.min("id").alias("rep"), F.count("*").alias("copies"), F.first("n").alias("n")))
 
     def rarest(buffer: pa.Table) -> pa.Table:
         return _rarest_keys(buffer, percent)
@@ -268,10 +287,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     clusters = connected_components(
         meeting.join(groups, "key").where("rep <> first").select(F.col("rep").alias("a"), F.col("first").alias("b")).distinct())
 
-    tiles = clusters.groupBy("label").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
-    placed = (classes.join(clusters.withColumnRenamed("node", "rep"), "rep").join(tiles, "label")
+    clustered = classes.join(clusters.withColumnRenamed("node", "rep"), "rep")
+    tiles = clustered.groupBy("label").agg(
+        F.ceil(F.greatest(F.count("*") / TILE, F.sum("n") / TILE_SHINGLES)).cast("int").alias("tiles"))
+    placed = (clustered.drop("n").join(tiles, "label")
               .withColumn("side", F.pmod(F.xxhash64("digest"), F.col("tiles")).cast("int")))
-    sets = digested(chosen(clusters.select(F.col("node").alias("id"))), True).withColumnRenamed("id", "rep")
+    sets = digested(chosen(clusters.select(F.col("node").alias("id"))), True).drop("n").withColumnRenamed("id", "rep")
     dealt = (sets.join(placed, ["rep", "digest"])
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
              .select("label", F.least("side", "other").alias("lo"), F.greatest("side", "other").alias("hi"),
