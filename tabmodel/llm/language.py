@@ -2,9 +2,11 @@
 
 Filters of several widths slide over the embedded bytes of fixed-length
 windows; each keeps its largest response, and a softmax layer turns these into
-one probability per language.  The network is trained in numpy on a bounded,
-stratified sample of labelled passages and applied to every window of every
-text.
+one probability per language and one for everything else.  The network is
+trained in numpy on a bounded, stratified sample of labelled passages and
+applied to every window of every text.  For "everything else" it sees the same
+passages with their letters swapped for others, also of other scripts, so texts
+in a language it has not learned get low scores.
 """
 
 from __future__ import annotations
@@ -29,17 +31,20 @@ _ASCII_LETTER[[*range(65, 91), *range(97, 123)]] = True
 
 @dataclass
 class ByteNetwork:
-    """Languages and weights: byte embedding, filters of all widths side by side, softmax layer and bias."""
+    """Languages and weights: byte embedding, filters of all widths side by side, softmax layer and bias.
+
+    The softmax layer has one output more than there are languages, for texts in none of them.
+    """
 
     languages: list[str]
     weights: list[np.ndarray]
 
     @classmethod
     def untrained(cls, languages: list[str], rng, embed: int = 6, filters: int = 8) -> ByteNetwork:
-        shapes = [(256, embed), (max(WIDTHS) * embed, filters * len(WIDTHS)), (len(WIDTHS) * filters, len(languages))]
+        shapes = [(256, embed), (max(WIDTHS) * embed, filters * len(WIDTHS)), (len(WIDTHS) * filters, len(languages) + 1)]
         weights = [rng.normal(0, n ** -0.5 if i else 0.5, (n, m)).astype(np.float32) for i, (n, m) in enumerate(shapes)]
         weights[1] *= cls.reach(weights[1], embed)
-        return cls(languages, [*weights, np.zeros(len(languages), np.float32)])
+        return cls(languages, [*weights, np.zeros(len(languages) + 1, np.float32)])
 
     @staticmethod
     def reach(bank: np.ndarray, embed: int) -> np.ndarray:
@@ -80,18 +85,27 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def fit_network(texts: list[str], labels: list[str], steps: int = 400, batch: int = 64, seed: int = 7) -> ByteNetwork:
+def swap_letters(text: str, rng) -> str:
+    """The text with its letters a to z exchanged for each other or for 26 characters of another script."""
+    latin = rng.random() < 0.4
+    others = [chr((97 if latin else first) + i) for first in [int(rng.integers(0x370, 0xD000))] for i in rng.permutation(26).tolist()]
+    lower = "abcdefghijklmnopqrstuvwxyz"
+    return text.translate(str.maketrans(lower + lower.upper(), "".join(others) + "".join(others).upper() if latin else "".join(others * 2)))
+
+
+def fit_network(texts: list[str], labels: list[str], steps: int = 800, batch: int = 64, seed: int = 7) -> ByteNetwork:
     """Train on labelled passages with Adam; windows of varied length, cut anywhere in them."""
     rng = np.random.default_rng(seed)
     languages = sorted(set(labels))
     network = ByteNetwork.untrained(languages, rng)
-    if len(languages) < 2:
+    if not languages:
         return network
     data = [np.frombuffer(t.encode(), np.uint8) for t in texts]
     by_language = [[d for d, own in zip(data, labels) if own == x and len(d)] for x in languages]
+    by_language.append([np.frombuffer(swap_letters(t, rng).encode(), np.uint8) for t in texts if t])
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in network.weights]
     for step in range(1, steps + 1):
-        target = rng.integers(0, len(languages), batch)
+        target = rng.integers(0, len(by_language), batch)
         windows = np.zeros((batch, WINDOW), np.uint8)
         for row, y in zip(windows, target):
             text = by_language[y][rng.integers(len(by_language[y]))]
@@ -138,13 +152,13 @@ def _score(column: pa.Array, network: ByteNetwork) -> tuple[list, np.ndarray]:
     owner = np.repeat(np.arange(len(column)), per_text)
     nth = np.arange(len(owner)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
     starts, ends = offsets[owner] + nth * WINDOW, offsets[owner + 1]
-    total = np.zeros((len(column), max(1, len(network.languages))))
+    total = np.zeros((len(column), len(network.languages) + 1))
     for a in range(0, len(owner), BATCH):
         at = starts[a:a + BATCH, None] + np.arange(WINDOW)
         windows = np.where(at < ends[a:a + BATCH, None], data[np.minimum(at, len(data) - 1)], 0)
         weight = np.minimum(WINDOW, ends[a:a + BATCH] - starts[a:a + BATCH])  # a short last window counts less
         np.add.at(total, owner[a:a + BATCH], network.probabilities(windows) * weight[:, None])
-    best = total.argmax(axis=1)
+    best = total[:, :-1].argmax(axis=1)
     score = np.where(has_letter, total[np.arange(len(column)), best] / np.maximum(lengths, 1), 0.0)
     return [network.languages[b] if ok else "und" for b, ok in zip(best.tolist(), has_letter.tolist())], np.clip(score, 0, 1)
 
@@ -159,8 +173,9 @@ def _predict(batches, network: ByteNetwork):
 def identify_language(docs: DataFrame, network: ByteNetwork, text_column: str = "text") -> DataFrame:
     """Add ``language`` and ``language_score`` (0 to 1) to every row.
 
-    Every window of the text takes part.  A text that is null or has no letter
-    gets ``und`` and 0.  If the network knows no language, so do all texts.
+    Every window of the text takes part.  The score is low for a text in a
+    language that the network has not learned.  A text that is null or has no
+    letter gets ``und`` and 0.  If the network knows no language, so do all texts.
     Input columns of the two names are replaced.
     """
     kept = [c for c in docs.columns if c not in ("language", "language_score")]
