@@ -27,9 +27,10 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 
 _NUMBER = re.compile(r"(?<!\w)[(+]?[0-9](?:[ ().\-/]{0,3}[0-9]){5,}+(?!\w)")
-_SPELLED = re.compile(r"(?<![\w.+-])[\w.+-]{1,64}+ ?(?:\(at\)|\[at\]| at ) ?[\w-]{1,64}+(?: ?(?:\(dot\)|\[dot\]| dot |\.) ?[A-Za-z]{2,12}){1,4}")
+_GROUPS = re.compile(r"(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}+[0-9A-Fa-f]{0,4}(?![\w:])")
+_SPELLED = re.compile(r"(?i)(?<![\w.+-])[\w.+-]{1,64}+ ?(?:\(at\)|\[at\]| at ) ?[\w-]{1,64}+(?: ?(?:\(dot\)|\[dot\]| dot |\.) ?[A-Za-z]{2,12}){1,4}")
 _CUES = {"email": ("mail", "contact", "write"), "card": ("card", "visa", "credit"), "phone": ("phone", "tel", "call", "fax", "mobile"),
-         "none": ("version", "page", "isbn", "order", "total", "date", "since", "no.")}
+         "ip": ("address", "host", "server", "ping"), "none": ("version", "page", "isbn", "order", "total", "date", "since", "no.")}
 CONTEXT = 24
 
 
@@ -64,10 +65,13 @@ def strict_spans(text: str) -> list[Span]:
 
 
 def proposals(text: str):
-    """Loose candidates: a number may be a phone or a card, a spelled-out address is mail."""
+    """Loose candidates: a number may be a phone or a card, groups between colons an IPv6 address, a spelled-out address is mail."""
     for m in _NUMBER.finditer(text) if _DIGIT.search(text) else ():
         yield from (("phone", *m.span()), ("card", *m.span()))
-    if "at)" in text or "at]" in text or " dot " in text:
+    if ":" in text:
+        yield from (("ip", *m.span()) for m in _GROUPS.finditer(text) if len(m[0]) > 3)
+    lower = text.lower()
+    if "at)" in lower or "at]" in lower or " dot " in lower:
         yield from (("email", *m.span()) for m in _SPELLED.finditer(text))
 
 
@@ -79,22 +83,25 @@ def features(text: str, kind: str, start: int, end: int) -> list[int]:
     return [KINDS.index(kind), len(digits), len(groups), max(map(len, groups), default=0), len(groups[0]) if groups else 0,
             own.count("-"), own.count("."), own.count(" "), own.count("/"), int(own[0] in "(+"), int(digits[:1] == "0"),
             int(12 <= len(digits) <= 19 and passes_luhn(digits)), int(bool(re.match(r"(19|20)\d\d[-/.]\d\d?[-/.]\d\d?", own))),
-            len(re.findall(r"\bat\b|\bdot\b", own)), *cues]
+            len(re.findall(r"(?i)\bat\b|\bdot\b", own)), own.count(":"), own.count("::"),
+            max(map(len, own.split(":"))) if ":" in own else 0, *cues]
 
 
 def train_detector(examples: int = 6000, seed: int = 11) -> BoostedTrees:
     """Fit the trees on made-up numbers and addresses in made-up contexts."""
     rng = np.random.default_rng(seed)
-    number = lambda shape: "".join(str(rng.integers(10)) if c == "#" else c for c in shape)
+    number = lambda shape: "".join(str(rng.integers(10)) if c == "#" else "0123456789abcdef"[rng.integers(16)] if c == "~" else c for c in shape)
     pick = lambda options: options[rng.integers(len(options))]
     phones = ("(###) ###-####", "###-###-####", "0## ### ####", "+## ### ### ###", "0###/######", "(0##) #### ####")
     others = ("20##-##-##", "19##/##/##", "##.##.20##", "### ### ###", "####-####", "######", "########", "#.#.#####", "978-#-####-####-#",
-              "################", "#### #### #### ####", "##-######")
-    mails = ("jo#(at)mail#.example.org", "info [at] site## [dot] example", "ann.lee at mail# dot example dot org")
+              "################", "#### #### #### ####", "##-######",
+              "20##-##-## ##", "20##-##-## ##:##:##", "##:##:##", "#:##:##", "~~:~~:~~:~~:~~:~~")
+    addresses = ("2001:db8:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~", "2001:db8::~~~~:~~~~", "fe80::~~~~:~~~~:~~~~:~~~~", "fd~~:~~~~:~~~~::~", "2001:db8:~~::~~")
+    mails = ("jo#(at)mail#.example.org", "info [at] site## [dot] example", "ann.lee at mail# dot example dot org", "jo# (AT) site# (DOT) org")
     rows, labels = [], []
     for _ in range(examples):
-        truth = pick(("phone", "email", "none", "none"))
-        own = number(pick({"phone": phones, "email": mails, "none": others}[truth]))
+        truth = pick(("phone", "email", "ip", "none", "none"))
+        own = number(pick({"phone": phones, "email": mails, "ip": addresses, "none": others}[truth]))
         cue = pick(_CUES[truth]) if rng.random() < 0.6 else pick(("the", "and then", "in", "it was"))
         text = f"{cue} {own} and"
         for kind, start, end in proposals(text):
