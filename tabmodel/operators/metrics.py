@@ -402,7 +402,7 @@ def approx_decile_ks(scored: DataFrame, group_cols: Sequence[str] = GROUPS,
     g = _g(group_cols)
     s = col(score_col).cast("double")
     shares = F.array(*[F.lit(1.0 - i / 10.0) for i in range(1, 10)])
-    cuts = scored.groupBy(*g).agg(F.percentile_approx(s, shares, accuracy_param).alias("cuts"))
+    cuts = materialize(scored.groupBy(*g).agg(F.percentile_approx(s, shares, accuracy_param).alias("cuts")))
     joined = null_safe_join(scored, broadcast_if_small(cuts), list(group_cols))
     decile = (F.lit(1) + F.size(F.filter(F.col("cuts"), lambda c: c > s))).cast("int")
     agg = joined.groupBy(*g, decile.alias("decile")).agg(

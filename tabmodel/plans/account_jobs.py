@@ -4,8 +4,8 @@ A folder of tables holds ``dev_accounts`` (development), ``oot1_accounts``
 and ``oot2_accounts`` (out of time), ``score_accounts`` (new rows to score),
 ``label_feed`` (labels that arrive later), ``wide_accounts`` and
 ``variable_list``.  Each job takes ``(spark, tables_dir)`` and returns a
-DataFrame.  Preparation, training and validation are computed from the tables
-every time.  Scoring loads the saved build of the same settings and the same
+DataFrame.  Preparation and training are computed from the tables every time.
+Validation and scoring load the saved build of the same settings and the same
 files; if a file has changed or there is no build, a new one runs first.
 """
 
@@ -94,13 +94,15 @@ def build_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _validation_scores(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict]:
-    """Scores of every built model on freshly prepared rows, and inputs equal to others."""
+    """Scores of every built model on the build's prepared rows, and inputs equal to others.
+
+    The build belongs to the present files, so its stored rows are what preparing them again would give.
+    """
     root, manifest = default_build(spark, tables_dir)
-    prepared = _prepared(spark, tables_dir)
-    scaled = B.scaled_rows(prepared)
+    scaled = B.stored_scaled_rows(spark, root)
     return reduce(DataFrame.unionByName, [
         B.score_rows(B.load_build_model(spark, root, manifest, m), m, scaled, DEFAULTS.key_col, DEFAULTS.target)
-        for m in manifest["models"]]), prepared.bound.same_as
+        for m in manifest["models"]]), manifest["same_as"]
 
 
 def validate_models(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -444,6 +444,12 @@ def load_bundle(spark: SparkSession, root: str) -> tuple[dict, PipelineModel]:
     return manifest, _LOADED[key]
 
 
+def stored_scaled_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The prepared rows that a build has stored, scaled by its saved deviations."""
+    manifest, preprocessing = load_bundle(spark, root)
+    return preprocessing.stages[-1].transform(read_report(spark, manifest["folder"], "prepared"))
+
+
 def load_build_model(spark: SparkSession, root: str, manifest: dict,
                      model_type: str) -> PipelineModel:
     """A saved model of a complete build, loaded once per session."""

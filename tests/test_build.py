@@ -123,6 +123,49 @@ def test_tree_models_meet_the_auc_floor(spark, sf001, board, job):
         assert scored.select("score").distinct().count() <= 32
 
 
+@pytest.mark.parametrize("job", ["train_logistic", "train_random_forest", "train_neural_network", "train_dense_network"])
+def test_models_meet_the_auc_floor_on_every_row(spark, sf001, job):
+    from tabmodel.operators.metrics import roc_auc
+
+    scored = getattr(account_jobs, job)(spark, sf001)
+    assert roc_auc(scored.where(F.col("dataset") == "test")).first().roc >= 0.70
+    assert scored.where("score is null or score < 0 or score > 1 or (score > 0.5) <> (prediction = 1)").isEmpty()
+    labelled = sum(spark.read.parquet(f"{sf001}/{t}.parquet").where("target is not null").count() for t in account_jobs.MODELLING_TABLES)
+    assert scored.count() == labelled
+
+
+def test_same_seed_gives_the_same_scores(spark, sf001):
+    from tabmodel.operators import models
+
+    scaled, features, _ = account_jobs.training_rows(spark, sf001)
+    train, test = (scaled.where(F.col("dataset") == d) for d in ("train", "test"))
+    for kind in ("logistic", "random_forest"):
+        first, again = (models.score(models.train_model(kind, train, features, seed=5), test, keep=["obs_id"]) for _ in range(2))
+        far = first.distinct().join(again.distinct().withColumnRenamed("score", "other"), "obs_id").where("abs(score - other) > 1e-9")
+        assert far.isEmpty()
+
+
+def test_named_model_scores_every_new_row(spark, sf001, board):
+    champion = next(r.model_type for r in board if r.selected_model == "Champion")
+    named = account_jobs.score_with_model(spark, sf001, champion)
+    assert {r.model_type for r in named.select("model_type").distinct().collect()} == {champion}
+    chosen = account_jobs.score_champion(spark, sf001).select("obs_id", "score", "prediction")
+    assert named.drop("model_type").exceptAll(chosen).isEmpty() and named.count() == chosen.count()
+
+
+def test_dense_network_build_measures_every_dataset(spark, sf001):
+    row = account_jobs.dense_network_build(spark, sf001).first()
+    assert all(0.65 <= row[f"roc_{d}"] <= 1 and 0 <= row[f"accuracy_{d}"] <= 1 for d in DATASETS)
+    assert row.roc_test >= 0.70
+
+
+def test_validation_equals_the_build_on_stored_rows(spark, sf001, board):
+    measured = {(r.model_type, r.dataset): r for r in account_jobs.validate_models(spark, sf001).collect()}
+    for r in board:
+        assert all(measured[r.model_type, d].roc == pytest.approx(r[f"roc_{d}"]) for d in DATASETS)
+        assert measured[r.model_type, "train"].roc == pytest.approx(r.roc_train)
+
+
 def test_backtest_counts_come_from_the_tables(spark, sf001, board):
     row = account_jobs.score_and_backtest_labels(spark, sf001).collect()[0]
     expected = duckdb_query(sf001, "SELECT count(*), sum(l.target) FROM score_accounts s JOIN "
