@@ -38,9 +38,9 @@ def export_delimited(df: DataFrame, path: str, by: str, delimiter: str = "|") ->
     """Write each value of ``by`` as delimited text with a header line, and read it all back.
 
     Every value has a folder ``by=value`` of its own, so the text holds only the
-    other columns, in the same order everywhere.  The folder must be new.
+    other columns, in the same order everywhere.  An earlier export to ``path`` is replaced.
     """
-    df.write.partitionBy(by).option("header", True).option("sep", delimiter).csv(path)
+    df.write.mode("overwrite").partitionBy(by).option("header", True).option("sep", delimiter).csv(path)
     return df.sparkSession.read.schema(df.schema).option("header", True).option("sep", delimiter).csv(path).select(*df.columns)
 
 

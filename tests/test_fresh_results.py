@@ -73,7 +73,8 @@ def test_known_types_hold_for_text_files(spark, tmp_path):
 
 
 def test_exported_text_holds_the_scaled_rows(spark, sf0001):
-    exported = account_jobs.export_prepared_datasets(spark, sf0001)
+    account_jobs.export_prepared_datasets(spark, sf0001)
+    exported = account_jobs.export_prepared_datasets(spark, sf0001)  # replaces the first
     scaled = account_jobs.scale_features(spark, sf0001).select(exported.columns)
     assert exported.columns[:2] == ["dataset", "target"] and len(exported.columns) == 21
     assert same_rows(exported, scaled)
