@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabmodel.functions.memory import frugal
 from tabmodel.llm.rows import row_schema
-from tabmodel.llm.word_hashes import count_per_row, text_bytes
+from tabmodel.llm.word_hashes import count_per_row, row_slices, text_bytes
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -163,11 +164,14 @@ def _score(column: pa.Array, network: ByteNetwork) -> tuple[list, np.ndarray]:
     return [network.languages[b] if ok else "und" for b, ok in zip(best.tolist(), has_letter.tolist())], np.clip(score, 0, 1)
 
 
-def _predict(batches, network: ByteNetwork):
+@frugal
+def _predict(batches, network: ByteNetwork, text_at: int):
     for batch in batches:
-        names, scores = _score(batch.column(batch.num_columns - 1), network)
-        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(names, pa.string()), pa.array(scores)],
-                                         names=[*batch.schema.names[:-1], "language", "language_score"])
+        rows = batch.column(0)
+        texts = rows.field(text_at)
+        for a, z in row_slices(texts):
+            names, scores = _score(texts.slice(a, z - a), network)
+            yield pa.RecordBatch.from_arrays([rows.slice(a, z - a), pa.array(names, pa.string()), pa.array(scores)], names=["row", "language", "language_score"])
 
 
 def identify_language(docs: DataFrame, network: ByteNetwork, text_column: str = "text") -> DataFrame:
@@ -181,9 +185,10 @@ def identify_language(docs: DataFrame, network: ByteNetwork, text_column: str =
     kept = [c for c in docs.columns if c not in ("language", "language_score")]
     if not network.languages:
         return docs.select(*[F.col(f"`{c}`") for c in kept], F.lit("und").alias("language"), F.lit(0.0).alias("language_score"))
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col(f"`{text_column}`").alias("text"))
-    scored = packed.mapInArrow(partial(_predict, network=network), row_schema(packed, "language string, language_score double"))
-    return scored.select("row.*", "language", "language_score")
+    sent = kept if text_column in kept else [*kept, text_column]
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in sent]).alias("row"))  # each text moves to Python once
+    scored = rows.mapInArrow(partial(_predict, network=network, text_at=sent.index(text_column)), row_schema(rows, "language string, language_score double"))
+    return scored.select(*[F.col("row").getField(c).alias(c) for c in kept], "language", "language_score")
 
 
 def id_fold(id_column: Column, folds: int = 4) -> Column:

@@ -24,6 +24,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabmodel.functions.memory import frugal
 from tabmodel.llm.rows import row_schema
 from tabmodel.llm.word_hashes import row_slices
 from tabmodel.session import materialize
@@ -173,6 +174,7 @@ def load_pieces(model_file: str) -> Pieces:
     return Pieces(model_file)
 
 
+@frugal
 def _encode_short(batches, model_file: str):
     pieces = load_pieces(model_file)
     for batch in batches:
@@ -190,6 +192,7 @@ def _with_ids(rows: pa.Array, texts: list[str], pieces: Pieces) -> pa.RecordBatc
     return pa.RecordBatch.from_arrays([rows, ids, decodes], names=["row", "ids", "decodes"])
 
 
+@frugal
 def _transfer_chunks(batches, model_file: str):
     pieces = load_pieces(model_file)
     for batch in batches:
@@ -216,6 +219,7 @@ def _settle_boundaries(table: pa.Table) -> pa.Table:
     return pa.table({"doc": table.column("doc"), "nth": table.column("nth"), "reach_in": reach[:-1], "reach_out": reach[1:]})
 
 
+@frugal
 def _trace_chunks(batches, model_file: str):
     pieces = load_pieces(model_file)
     for batch in batches:
@@ -258,6 +262,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text_column: str = "text", c
     return short.union(long.join(joined, "doc").select("row", "ids", "decodes")).select("row.*", F.col("ids").alias("piece_ids"), "decodes")
 
 
+@frugal
 def _decode(batches, model_file: str):
     pieces = load_pieces(model_file)
     for batch in batches:

@@ -28,11 +28,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabmodel.functions.memory import frugal, return_memory
 from tabmodel.llm.components import connected_components
 from tabmodel.llm.word_hashes import shingle_sets
 from tabmodel.session import materialize
 
-BUFFER = 1 << 21    # shingles that a task holds before it sends them on
+BUFFER = 1 << 20    # shingles that a task holds before it sends them on
 BLOCK_BYTES = 1 << 23   # text whose shingles make up one column block
 TILE = 512          # sets on one side of a tile, about
 TILE_SHINGLES = 1 << 20     # and their shingles, fewer long sets then
@@ -64,6 +65,7 @@ def _table(rows: list[dict], names: list[str], kinds: list) -> pa.Table:
     return pa.table({n: pa.array([r.get(n) for r in rows], k) for n, k in zip(names, kinds)})
 
 
+@frugal
 def _column_blocks(batches, width: int, bits: int):
     """Send each buffer of documents, cut by shingle hash, to the column blocks."""
     names = ["block", "buffer", "runs", "keys", "known", "ids", "named", "sizes"]
@@ -72,7 +74,7 @@ def _column_blocks(batches, width: int, bits: int):
 
     def flush():
         sizes = np.array([len(s) for s in sets], np.int64)
-        every, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+        every, owner = np.concatenate(sets), np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
         order = np.argsort(every)
         ordered = every[order]
         runs = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]][:len(ordered)])
@@ -103,6 +105,7 @@ def _column_blocks(batches, width: int, bits: int):
             if held >= BUFFER:
                 yield from flush()
                 ids, sets, held, count = [], [], 0, count + 1
+                return_memory()
     if ids:
         yield from flush()
 
@@ -127,6 +130,7 @@ def _count_shared(table: pa.Table) -> pa.Table:
             if len(owner):
                 out.append({"buffer": r["buffer"], "counts": _packed(np.bincount(owner))})
         at += len(keys)
+    return_memory()
     return _table(out, ["buffer", "counts", "ids", "named", "sizes"], [pa.int64(), *[pa.binary()] * 4])
 
 
@@ -141,6 +145,7 @@ def _add_up(table: pa.Table) -> pa.Table:
                      "n_shingles": _array(head["sizes"], np.int64), "n_shared": total})
 
 
+@frugal
 def _key_blocks(batches, width: int, bits: int):
     """Send how often each shingle occurs in a buffer of documents to the column blocks, and the sets along with one of them."""
     names = ["block", "buffer", "from", "keys", "counts", "ids", "sizes"]
@@ -165,6 +170,7 @@ def _key_blocks(batches, width: int, bits: int):
             if held >= BUFFER:
                 yield from flush()
                 ids, sets, held, count = [], [], 0, count + 1
+                return_memory()
     if ids:
         yield from flush()
 
@@ -198,6 +204,7 @@ def _rarest_keys(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"key": np.concatenate(keys).view(np.int64), "rep": np.concatenate(reps).astype(np.int64)})
 
 
+@frugal
 def _digested_sets(batches, width: int, with_keys: bool):
     for batch in batches:
         sets = [s.tobytes() for s in shingle_sets(batch.column(1), width)]
@@ -226,6 +233,8 @@ def _multiply_tile(table: pa.Table, percent: int) -> pa.Table:
         block = np.zeros((len(sets), COLUMNS), np.float32)
         block[owner[lo:hi], column[lo:hi] - a] = 1
         overlap += block @ block.T
+    if len(owner) > TILE_SHINGLES // 16:
+        return_memory()
     linked = 100 * overlap >= percent * (sizes[:, None] + sizes[None, :] - overlap)
     np.fill_diagonal(linked, False)
     if side.min() != side.max():  # pairs on one side have a tile of their own

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 
 SPACES = b" \t\n\x0b\x0c\r"
 STEP = 1 << 20
+SLICE = 2 << 20     # bytes of text worked on at a time, where arrays several times that size are made of it
 BASE = 0x9E3779B97F4A7C15
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -33,7 +34,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0]:at[-1]], at - at[0]
 
 
-def row_slices(column: pa.Array, size: int) -> list[tuple[int, int]]:
+def row_slices(column: pa.Array, size: int = SLICE) -> list[tuple[int, int]]:
     """Neighbouring rows in slices of about ``size`` bytes, at least one row each."""
     ends = text_bytes(column)[1][1:]
     cuts, at = [0], 0
@@ -131,10 +132,11 @@ def shingle_sets(column: pa.Array, width: int):
     A row with fewer words than ``width`` has one shingle, its whole sequence;
     a row without words has none.
     """
-    hashes, first = words(column)
-    all_windows = windows(hashes, width)
-    for a, z in zip(first[:-1].tolist(), first[1:].tolist()):
-        if z - a >= width:
-            yield np.unique(all_windows[a:z - width + 1])
-        else:
-            yield windows(hashes[a:z], z - a) if z > a else hashes[:0]
+    for start, end in row_slices(column):
+        hashes, first = words(column.slice(start, end - start))
+        all_windows = windows(hashes, width)
+        for a, z in zip(first[:-1].tolist(), first[1:].tolist()):
+            if z - a >= width:
+                yield np.unique(all_windows[a:z - width + 1])
+            else:
+                yield windows(hashes[a:z], z - a) if z > a else hashes[:0]
