@@ -43,3 +43,12 @@ def test_network_learns_a_product_of_columns(spark):
     fit = models.train_dense_network(rows, [f"x{i}" for i in range(4)])
     scored = models.score(fit.model, rows, keep=["obs_id", "target"]).withColumn("model_type", F.lit("dense"))
     assert metrics.roc_auc(scored, ["model_type"]).first().roc > 0.85
+
+
+def test_every_shard_has_a_partition_of_its_own(spark, monkeypatch):
+    monkeypatch.setattr(dense_training, "SHARD_ROWS", 300)
+    stored, keep = [], dense_training.materialize
+    monkeypatch.setattr(dense_training, "materialize", lambda df: stored.append(keep(df)) or stored[-1])
+    models.train_dense_network(_rows(spark, 0), ["x0", "x1"], max_rounds=1)
+    held = stored[0].groupBy(F.spark_partition_id()).count().collect()
+    assert [r["count"] for r in held] == [1] * 10
