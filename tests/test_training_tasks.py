@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tabmodel.operators import models
+from tabmodel.operators import importance, models
 
 
 def _uneven(spark, rows):
@@ -32,3 +32,17 @@ def test_rows_of_one_task_are_dealt_to_all(spark, monkeypatch, rows, tasks):
     monkeypatch.setattr(models, "estimator", lambda *_: _Watched(seen))
     models.train_model("neural_network", _uneven(spark, rows), ["x"])
     assert seen == tasks
+
+
+def test_importance_forest_trains_on_even_tasks(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    seen, forest = [], importance.RandomForestClassifier
+
+    class Noted(forest):
+        def fit(self, data):
+            _Watched(seen).fit(data)
+            return super().fit(data)
+
+    monkeypatch.setattr(importance, "RandomForestClassifier", Noted)
+    found = importance.feature_importance(_uneven(spark, 40_000), ["x"])
+    assert seen == [10_000] * 4 and [r.name for r in found.collect()] == ["x"]
